@@ -1,0 +1,5 @@
+"""DuckDB SQL that states what some queries return, used to test them.
+
+Each ``<query>.sql`` file in this folder runs in DuckDB over the marketplace
+tables registered as views under their own names.
+"""

@@ -1,0 +1,18 @@
+"""Loading the DuckDB check queries kept next to this module."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def check_sql(name: str) -> str:
+    """The DuckDB SQL stating the result of query ``name``."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def all_checks() -> dict[str, str]:
+    out = {}
+    for item in resources.files(__package__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text()
+    return dict(sorted(out.items()))
