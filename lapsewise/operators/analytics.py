@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import (days_interval, fractional_days_between, ntz_literal,
                                          safe_divide, whole_days_between)
-from lapsewise.operators.running import running_totals
+from lapsewise.operators.running import rows_before
 from lapsewise.operators.snapshot import Anchors, history_rows
 from lapsewise.sources.tables import TRANSACTION_NAMES
 
@@ -50,25 +50,20 @@ def segment_support(snapshot: DataFrame, min_support: int = 10) -> DataFrame:
     return out.withColumn("qualifies", F.col("support") >= min_support)
 
 
-def _strictly_below(snapshot: DataFrame, column: str, descending: bool) -> DataFrame:
-    """Per distinct value of ``column``: customers strictly before it in the given order."""
-    counts = snapshot.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    cum = running_totals(counts, [column], ["n"], descending=descending)
-    return cum.select(column, (F.col("n_cum") - F.col("n")).alias(f"_s_{column}"))
-
-
 def rfm_scores(snapshot: DataFrame) -> DataFrame:
     """Recency, frequency and monetary quintile scores (1..5, 5 = best) per customer.
 
     score = 1 + floor(5 * s / n) with s the customers strictly worse on that measure:
     fewer orders, lower spend, or more days since the last order. Equal values get
-    equal scores. The counts come from distinct values, so no global sort is needed.
+    equal scores. The counts come from bucketed ranks (no global sort), so the
+    snapshot must be deterministic: read it from storage or checkpoint it first.
     """
     base = snapshot.select("Customer_ID", "recency_days", "orders_count", "total_spend")
     n = base.agg(F.count(F.lit(1)).alias("_n"))  # one row
-    out = base.crossJoin(F.broadcast(n))
+    out = base
     for column, descending in (("orders_count", False), ("total_spend", False), ("recency_days", True)):
-        out = out.join(_strictly_below(base, column, descending), column, "left")
+        out = rows_before(out, column, descending=descending, name=f"_s_{column}")
+    out = out.crossJoin(F.broadcast(n))
 
     def score(column: str) -> F.Column:
         return (1 + F.floor(5 * F.col(f"_s_{column}") / F.col("_n"))).cast("int")

@@ -71,3 +71,37 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[
     return out.select(
         *df.columns,
         *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"{c}{suffix}") for c in sum_cols])
+
+
+def rows_before(df: DataFrame, order_col: str, group_cols: Sequence[str] = (),
+                descending: bool = False, buckets: int = DEFAULT_BUCKETS,
+                name: str = "rows_before") -> DataFrame:
+    """Add ``name``: rows of the same group strictly before each row in ``order_col`` order.
+
+    Equal values get equal counts (like ``rank() - 1``). Uses the same bucketing as
+    :func:`running_totals`: a bucket offset plus a rank within (group, bucket).
+    ``df`` must be deterministic (read from storage or checkpointed), because the
+    bucket totals and the ranks are computed in separate passes.
+    """
+    group_cols = list(group_cols)
+    fractions = [i / buckets for i in range(1, buckets)]
+    grouped = df.groupBy(*group_cols) if group_cols else df.groupBy()
+    bounds = grouped.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 10 * buckets)
+                         .alias("_bounds"))
+    keyed = df.join(bounds, group_cols, "left") if group_cols else df.crossJoin(bounds)
+    value = F.col(order_col).cast("double")
+    if descending:
+        bucket = F.size(F.filter("_bounds", lambda b: b > value))
+    else:
+        bucket = F.size(F.filter("_bounds", lambda b: b < value))
+    keyed = keyed.withColumn("_bucket", F.coalesce(bucket, F.lit(0))).drop("_bounds")
+    sizes = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    by_bucket = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group_cols, "_bucket",
+                           F.coalesce(F.sum("_size").over(by_bucket), F.lit(0)).alias("_offset"))
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    within = Window.partitionBy(*group_cols, "_bucket").orderBy(order)
+    ranked = keyed.withColumn("_rank", F.rank().over(within))
+    out = ranked.join(offsets, [*group_cols, "_bucket"], "left")
+    return out.select(*df.columns, (F.col("_offset") + F.col("_rank") - 1).cast("bigint").alias(name))

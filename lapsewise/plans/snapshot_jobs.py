@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators import analytics as A
 from lapsewise.operators import snapshot as S
+from lapsewise.plans.common import materialize
 from lapsewise.session import new_run_folder
 from lapsewise.sources.store import VersionedTable
 from lapsewise.sources.tables import transactions
@@ -112,7 +113,8 @@ def churn_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.rfm_scores(build_snapshot(spark, data_dir))
+    """Recency, frequency and monetary quintile scores of every snapshot customer."""
+    return A.rfm_scores(materialize(build_snapshot(spark, data_dir)))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
