@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lapsewise.plans import evaluation_jobs as ev
+from lapsewise.plans import model_jobs as md
 from lapsewise.plans import snapshot_jobs as sn
 from lapsewise.sql.checks import all_checks, check_sql
 from tests.frames import assert_same_rows, duck_rows
@@ -61,3 +62,23 @@ def test_matches_duckdb(spark, data_root, name, folder):
     actual = JOBS[name](spark, data_dir).toPandas()
     expected = duck_rows(data_dir, check_sql(name))
     assert_same_rows(actual, expected)
+
+
+PREP_JOBS = {
+    "impute_median": md.impute_median,
+    "impute_mode": md.impute_mode,
+    "standardize": md.standardize,
+    "one_hot": md.one_hot,
+    "design_matrix": md.design_matrix,
+    "class_weights": md.class_weights,
+}
+JOBS.update(PREP_JOBS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(PREP_JOBS))
+def test_preparation_matches_duckdb(spark, data_root, name, folder):
+    data_dir = f"{data_root}/{folder}"
+    actual = PREP_JOBS[name](spark, data_dir).toPandas()
+    expected = duck_rows(data_dir, check_sql(name))
+    assert_same_rows(actual, expected)
