@@ -11,7 +11,7 @@ import pytest
 from lapsewise.plans import ingest_jobs as ig
 from lapsewise.sources import exports as X
 from lapsewise.sources.tables import TRANSACTION_NAMES, export_files, order_exports, transactions
-from tests import reference_parser as R
+from tests import plain_parser as R
 from tests.frames import assert_same_rows
 
 FOLDERS = ["sf0.01", "odd"]
@@ -37,14 +37,14 @@ def _typed_frame(rows: list[dict], with_errors: bool) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_csv_scan_matches_reference_parser(spark, data_root, folder):
+def test_csv_scan_matches_plain_parser(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     expected = _typed_frame([r for r in R.validate(_lines(d), None) if r["fields_ok"]], True)
     assert_same_rows(ig.csv_scan(spark, d).toPandas(), expected)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_ingest_and_quarantine_match_reference(spark, data_root, folder):
+def test_ingest_and_quarantine_match_plain_parser(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     ref = R.validate(_lines(d), set(_manifest(d).file_name))
     accepted = _typed_frame([r for r in ref if r["reason"] is None], False)

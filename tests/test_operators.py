@@ -127,6 +127,7 @@ def _tx(spark, rows):
 
 
 def test_snapshot_boundaries(spark):
+    # Orders made up for the test: boundary days around the cutoff, ties, nulls, repeats.
     d = dt.datetime
     rows = [
         ("o1", d(2024, 1, 26), "A", 40, "Ankara", "Mobile", 100.0),
