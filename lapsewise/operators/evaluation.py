@@ -179,3 +179,21 @@ def roc_auc(scored: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataF
     wins = F.col("pos") * (F.col("negatives") - F.col("fp") + F.col("neg") / 2.0)
     return pts.groupBy(*g).agg(
         safe_divide(F.sum(wins), F.first("positives") * F.first("negatives"), None).alias("auc"))
+
+
+def threshold_for_recall(scored: DataFrame, target_recall: float,
+                         group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Per group: the highest distinct score whose recall reaches ``target_recall``.
+
+    This is the campaign threshold that flags the fewest customers while still
+    reaching the wanted share of churners; precision at it says how many flagged
+    customers are real churners. Groups that never reach the target (no
+    positives) get no row.
+    """
+    g = list(group_cols)
+    pts = _curve_points(scored, g).where(F.col("recall") >= F.lit(float(target_recall)))
+    best = pts.groupBy(*g).agg(F.max(F.struct("threshold", "tp", "fp", "precision", "recall")).alias("_b"))
+    return best.select(*g, F.lit(float(target_recall)).alias("target_recall"), "_b.threshold",
+                       F.col("_b.tp").cast("bigint").alias("flagged_churners"),
+                       (F.col("_b.tp") + F.col("_b.fp")).cast("bigint").alias("flagged"),
+                       "_b.precision", "_b.recall")

@@ -134,3 +134,11 @@ def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = materialize(_scored(spark, data_dir))
     report = backtest_report(scored, model_runs(spark, data_dir))
     return write_table(report, new_run_folder(spark, "score_backtest"))
+
+
+CAMPAIGN_RECALL = 0.6
+
+
+def threshold_at_recall(spark: SparkSession, data_dir: str, target_recall: float = CAMPAIGN_RECALL) -> DataFrame:
+    """Per run: the highest threshold that still flags ``target_recall`` of the churners."""
+    return E.threshold_for_recall(_scored(spark, data_dir), target_recall, RUN)

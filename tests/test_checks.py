@@ -48,6 +48,7 @@ JOBS = {
     "pr_curve_series": ev.pr_curve_series,
     "at_risk_customers": ev.at_risk_customers,
     "score_backtest": ev.score_backtest,
+    "threshold_at_recall": ev.threshold_at_recall,
 }
 
 

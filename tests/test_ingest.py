@@ -7,6 +7,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewise.plans import ingest_jobs as ig
 from lapsewise.sources import exports as X
@@ -160,3 +161,19 @@ def test_made_up_lines(spark):
     assert v[5]["reason"] == "missing_order_id"
     assert v[6]["reason"] == "field_count"
     assert v[7]["reason"] is None and v[7]["Gender"] == 'He said "hi"' and v[7]["Age"] is None
+
+
+def test_csv_files_round_trip(spark, data_root, tmp_path):
+    from lapsewise.sources.csv_files import read_transactions_csv
+
+    d = f"{data_root}/sf0.001"
+    tx = transactions(spark, d)
+    # Two files with different column orders; empty fields stand for nulls, quotes are doubled.
+    half = F.xxhash64("Order_ID", "Date", "Customer_ID") % 2 == 0
+    options = {"header": True, "nullValue": "", "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+    tx.where(half).write.options(**options).csv(str(tmp_path / "a"))
+    reordered = list(reversed(TRANSACTION_NAMES))
+    tx.where(~half | half.isNull()).select(*reordered).write.options(**options).csv(str(tmp_path / "b"))
+    back = read_transactions_csv(spark, str(tmp_path / "*" / "*.csv"))
+    assert_same_rows(back.toPandas(), tx.toPandas())
