@@ -9,9 +9,9 @@ Runs are few (one row each in ``model_runs``), so their distinct cutoffs are
 collected as a short list and inlined. Every order line is put in the *cutoff
 bucket* ``b`` = number of run cutoffs strictly before its time, so a line is in
 the history of the run with cutoff index ``k`` exactly when ``b <= k``. Lines are
-aggregated per (customer, bucket) map-side -- last and first time, device and
-city counts -- before anything is combined with the runs, so a heavy customer is
-reduced to a handful of rows before the only shuffle by customer.
+aggregated per (customer, bucket, segment values) map-side -- line count, last
+and first time -- before anything is combined with the runs, so a heavy
+customer is reduced to a handful of rows in the only shuffle of order lines.
 """
 
 from __future__ import annotations
@@ -83,33 +83,47 @@ def run_customer_labels(transactions: DataFrame, model_runs: DataFrame,
     runs = runs.withColumn("_k", F.array_position(cut_array, F.col("cutoff")).cast("int") - 1)
     runs = F.broadcast(runs)  # at most MAX_RUNS rows (checked above)
 
-    per_bucket = lines.groupBy("Customer_ID", "_bucket").agg(
-        F.max("Date").alias("_last"), F.min("Date").alias("_first"))
-    per_run = (per_bucket.crossJoin(runs)
-               .groupBy("run_id", "Customer_ID")
-               .agg(F.max(F.when(F.col("_bucket") <= F.col("_k"), F.col("_last"))).alias("last_order_date"),
-                    F.min(F.when(F.col("_bucket") > F.col("_k"), F.col("_first"))).alias("_next"),
-                    F.first("horizon_days").alias("_h"))
-               .where(F.col("last_order_date").isNotNull()))
+    # One pre-aggregate at (customer, bucket, segment value) grain feeds both the
+    # labels and the segment mode: one scan and one shuffle of the order lines.
+    cells = lines.groupBy("Customer_ID", "_bucket", *segments).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("Date").alias("_last"), F.min("Date").alias("_first"))
+    per_run_cells = cells.crossJoin(runs)
+    if len(segments) > 1:
+        labels = _labels(per_run_cells, None)
+        for seg in segments:
+            labels = labels.join(_labels(per_run_cells, seg).select("run_id", "Customer_ID", seg),
+                                 ["run_id", "Customer_ID"], "left")
+        return labels
+    return _labels(per_run_cells, segments[0] if segments else None)
+
+
+def _labels(per_run_cells: DataFrame, segment: str | None) -> DataFrame:
+    """Labels per (run, customer) and, with ``segment``, its most frequent value.
+
+    Two chained aggregations without branches: per (run, customer, value) the
+    history line count, last history time and first later time; then per (run,
+    customer) the label and the value with the largest count (ties to the
+    smallest value by code point).
+    """
+    hist = F.col("_bucket") <= F.col("_k")
+    keys = ["run_id", "Customer_ID"] + ([segment] if segment else [])
+    level = per_run_cells.groupBy(*keys).agg(
+        F.sum(F.when(hist, F.col("_n"))).alias("_n"),
+        F.max(F.when(hist, F.col("_last"))).alias("_last"),
+        F.min(F.when(~hist, F.col("_first"))).alias("_next"),
+        F.first("horizon_days").alias("_h"))
+    aggs = [F.max("_last").alias("last_order_date"), F.min("_next").alias("_next"), F.first("_h").alias("_h")]
+    if segment:
+        usable = F.col(segment).isNotNull() & (F.col("_n") > 0)
+        aggs.append(F.min(F.when(usable, F.struct((-F.col("_n")).alias("_neg"), F.col(segment).alias("_v"))))
+                    .alias("_best"))
+    per_run = level.groupBy("run_id", "Customer_ID").agg(*aggs).where(F.col("last_order_date").isNotNull())
     retained = F.col("_next").isNotNull() & (
         F.col("_next") <= F.col("last_order_date") + days_interval(F.col("_h")))
-    labels = per_run.select("run_id", "Customer_ID", "last_order_date",
-                            F.when(retained, 0).otherwise(1).alias("label"))
-    for seg in segments:
-        labels = labels.join(_run_modes(lines, runs, seg), ["run_id", "Customer_ID"], "left")
-    return labels
-
-
-def _run_modes(lines: DataFrame, runs: DataFrame, column: str) -> DataFrame:
-    """Most frequent non-null ``column`` per (run, customer) over the run's history."""
-    counts = (lines.where(F.col(column).isNotNull())
-              .groupBy("Customer_ID", "_bucket", column).agg(F.count(F.lit(1)).alias("_n")))
-    per_run = (counts.crossJoin(runs).where(F.col("_bucket") <= F.col("_k"))
-               .groupBy("run_id", "Customer_ID", column).agg(F.sum("_n").alias("_n")))
-    # Largest count first, then the smallest value (code point order).
-    best = per_run.groupBy("run_id", "Customer_ID").agg(
-        F.min(F.struct((-F.col("_n")).alias("_neg"), F.col(column).alias("_v"))).alias("_best"))
-    return best.select("run_id", "Customer_ID", F.col("_best._v").alias(column))
+    cols = ["run_id", "Customer_ID", "last_order_date", F.when(retained, 0).otherwise(1).alias("label")]
+    if segment:
+        cols.append(F.col("_best._v").alias(segment))
+    return per_run.select(*cols)
 
 
 def scored_rows(score_log: DataFrame, model_runs: DataFrame, transactions: DataFrame,
