@@ -30,8 +30,17 @@ def latest_order_rows(accepted: DataFrame, manifest: DataFrame) -> DataFrame:
             .select(*TRANSACTION_NAMES))
 
 
-def upsert_orders(transactions: DataFrame, replacements: DataFrame) -> DataFrame:
+# Replaced order ids are broadcast to the anti-join below this many ids (about
+# 40 bytes each), so the large transactions table is filtered where it lies
+# instead of being shuffled; above it the join shuffles both sides.
+BROADCAST_IDS = 5_000_000
+
+
+def upsert_orders(transactions: DataFrame, replacements: DataFrame,
+                  broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
     """Replace every order present in ``replacements`` by its rows there."""
     replaced = replacements.select("Order_ID").distinct()
+    if replaced.limit(broadcast_ids + 1).count() <= broadcast_ids:
+        replaced = F.broadcast(replaced)
     kept = transactions.join(replaced, "Order_ID", "left_anti").select(*TRANSACTION_NAMES)
     return kept.unionByName(replacements.select(*TRANSACTION_NAMES))

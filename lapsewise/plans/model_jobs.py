@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -159,10 +160,20 @@ def _best(table: DataFrame) -> tuple[MD.Candidate, float]:
 def select_model(spark: SparkSession, data_dir: str):
     """Refit each family's best candidate on all training customers; pick the better family.
 
-    The forest wins only with a strictly higher cross-validated score.
+    The forest wins only with a strictly higher cross-validated score. The
+    selection table and the chosen model are stored next to the searches and
+    reused by later jobs on the same data and snapshot.
     Returns (selection table, chosen TrainedModel, split snapshot, anchors).
     """
     split, anchors = split_snapshot(spark, data_dir)
+    grids = MD.logistic_grid() + MD.forest_grid()
+    path = f"{storage_root(spark)}/lapsewise/selections/{_search_key(data_dir, anchors, grids)}"
+    try:
+        stored = spark.read.parquet(f"{path}/selection")
+        model_path = stored.first()["model_path"]
+        return stored.drop("model_path"), MD.TrainedModel.load(spark, model_path), split, anchors
+    except AnalysisException:
+        pass
     train = split.where(~F.col("is_test"))
     lr_c, lr_s = _best(logistic_search(spark, data_dir))
     rf_c, rf_s = _best(forest_search(spark, data_dir))
@@ -172,6 +183,11 @@ def select_model(spark: SparkSession, data_dir: str):
             (MD.FOREST, rf_c.label(), float(rf_s), chosen_family == MD.FOREST)]
     table = spark.createDataFrame(rows, "model_family string, params string, "
                                         "cv_average_precision double, selected boolean")
+    # The model goes to a fresh folder first; the selection table, written last,
+    # names it, so an interrupted run leaves nothing that a later run would read.
+    model_path = f"{path}/model-{uuid.uuid4().hex[:12]}"
+    models[chosen_family].save(spark, model_path, {"snapshot_cutoff": str(anchors.cutoff)})
+    write_table(table.withColumn("model_path", F.lit(model_path)), f"{path}/selection")
     return table, models[chosen_family], split, anchors
 
 

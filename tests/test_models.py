@@ -63,3 +63,18 @@ def test_scoring_beats_base_rate(spark, data_root):
     assert ap > base
     scores = md.churn_scoring(spark, d).toPandas()
     assert scores.score.between(0, 1).all() and scores.Customer_ID.is_unique
+
+
+def test_search_keeps_first_best_candidate_on_a_tie():
+    grid = MD.logistic_grid([0.01, 0.1, 1.0])
+    result = MD.SearchResult(MD.LOGISTIC, {grid[0]: [0.5, 0.7], grid[1]: [0.6, 0.6], grid[2]: [0.7, 0.5]})
+    best, score = result.best()
+    assert best == grid[0] and score == pytest.approx(0.6)
+
+
+def test_forest_candidates_keep_grid_order():
+    grid = MD.forest_grid()
+    first = grid[0].as_dict
+    assert (first["n_estimators"], first["max_depth"], first["min_samples_leaf"]) == (200, 5, 1)
+    assert len({(c.as_dict["n_estimators"], c.as_dict["max_depth"], c.as_dict["min_samples_leaf"])
+                for c in grid}) == len(grid)
