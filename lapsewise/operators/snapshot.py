@@ -15,9 +15,9 @@ needs the first order after the cutoff, because no history order lies between
 the last one and the cutoff. Sums, means, minimum and maximum combine map-side;
 ``mode`` and ``median`` keep a small value->count map per group that also
 combines map-side, so a customer owning a large share of all lines never
-reaches one task as raw rows. The exact distinct order count is planned by
-Spark as a two-level aggregate whose first shuffle is keyed by
-(customer, order), which spreads a heavy customer over many tasks.
+reaches one task as raw rows. The exact distinct order count is a separate
+two-level aggregate whose first shuffle is keyed by (customer, order), which
+spreads a heavy customer over many tasks; it is joined back on the customer key.
 """
 
 from __future__ import annotations
@@ -260,10 +260,19 @@ def customer_snapshot(transactions: DataFrame, anchors: Anchors,
     in_hist = F.col("Date") <= cutoff
     rows = transactions.where(F.col("Customer_ID").isNotNull()
                               & (F.col("Date") <= anchors.window_end_lit))
-    agg = rows.groupBy("Customer_ID").agg(
-        *purchase_exprs(in_hist), *profile_exprs(in_hist),
+    # The exact distinct order count runs as its own light aggregate: inside the
+    # main one it would make Spark evaluate every other aggregate (modes, median)
+    # per (customer, order) first. Both results are partitioned by customer.
+    light = purchase_exprs(in_hist)
+    main = rows.groupBy("Customer_ID").agg(
+        *light[1:], *profile_exprs(in_hist),
         F.max(F.when(in_hist, F.col("Date"))).alias("last_order_date"),
         F.min(F.when(~in_hist, F.col("Date"))).alias("next_order_date"))
+    orders = (rows.where(in_hist & F.col("Order_ID").isNotNull())
+              .select("Customer_ID", "Order_ID").distinct()
+              .groupBy("Customer_ID").agg(F.count(F.lit(1)).cast("bigint").alias("orders_count")))
+    agg = main.join(orders, "Customer_ID", "left").withColumn(
+        "orders_count", F.coalesce(F.col("orders_count"), F.lit(0).cast("bigint")))
     hz = days_interval(anchors.horizon_days)
     start = F.col("last_order_date") if anchor == "last_order" else cutoff
     retained = F.col("next_order_date").isNotNull() & (F.col("next_order_date") <= start + hz)

@@ -100,8 +100,9 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the class-weighted L2 logistic regression (C = 1) on all customers."""
     snap, _ = labelled_snapshot(spark, data_dir)
-    trained = MD.train(snap, MD.logistic_grid([1.0])[0], tol=1e-10, exact=True)
-    return spark.createDataFrame(MD.feature_weights(trained), "position int, name string, coefficient double")
+    pre, intercept, coef = MD.exact_logistic(snap, 1.0)
+    rows = [(-1, "intercept", intercept)] + [(i, n, coef[i]) for i, n in enumerate(pre.feature_names())]
+    return spark.createDataFrame(rows, "position int, name string, coefficient double")
 
 
 DEFAULT_FOREST = MD.Candidate(MD.FOREST, (("max_depth", None), ("min_samples_leaf", 1),
