@@ -59,11 +59,11 @@ def rfm_scores(snapshot: DataFrame) -> DataFrame:
     snapshot must be deterministic: read it from storage or checkpoint it first.
     """
     base = snapshot.select("Customer_ID", "recency_days", "orders_count", "total_spend")
-    n = base.agg(F.count(F.lit(1)).alias("_n"))  # one row
+    n = base.count()
     out = base
     for column, descending in (("orders_count", False), ("total_spend", False), ("recency_days", True)):
         out = rows_before(out, column, descending=descending, name=f"_s_{column}")
-    out = out.crossJoin(F.broadcast(n))
+    out = out.withColumn("_n", F.lit(n))
 
     def score(column: str) -> F.Column:
         return (1 + F.floor(5 * F.col(f"_s_{column}") / F.col("_n"))).cast("int")
@@ -131,11 +131,12 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("active"))
     sizes = active.where(F.col("month_offset") == 0).select(
         "cohort_month", F.col("active").alias("cohort_size"))
-    last_month = months.agg(F.max("month").alias("_last"))  # one row
-    grid = (sizes.crossJoin(F.broadcast(last_month))
-            .select("cohort_month", "cohort_size",
-                    F.explode(F.sequence(F.lit(0), F.months_between("_last", "cohort_month").cast("int")))
-                    .alias("month_offset")))
+    last_month = months.agg(F.max("month")).first()[0]
+    if last_month is None:
+        last_month = F.lit(None).cast("date")
+    grid = sizes.select("cohort_month", "cohort_size",
+                        F.explode(F.sequence(F.lit(0), F.months_between(F.lit(last_month), "cohort_month")
+                                             .cast("int"))).alias("month_offset"))
     out = grid.join(active, ["cohort_month", "month_offset"], "left")
     act = F.coalesce(F.col("active"), F.lit(0)).cast("bigint")
     return out.select("cohort_month", F.col("month_offset").cast("int"),
@@ -182,9 +183,8 @@ def periodic_snapshots(transactions: DataFrame, cutoffs: list[dt.datetime],
     cut_array = F.array(*[ntz_literal(c) for c in cutoffs])
     lines = (transactions.where(F.col("Customer_ID").isNotNull() & F.col("Date").isNotNull())
              .withColumn("_bucket", F.size(F.filter(cut_array, lambda c: c < F.col("Date")))))
-    cuts = transactions.sparkSession.createDataFrame(
-        [(i, c) for i, c in enumerate(cutoffs)], "_k int, cutoff timestamp_ntz")
-    cuts = F.broadcast(cuts.withColumn("cutoff", F.col("cutoff").cast("timestamp_ntz")))
+    # Each (customer, bucket) row is repeated once per cutoff (a short literal list).
+    cuts = F.array(*[F.struct(F.lit(i).alias("_k"), ntz_literal(c).alias("cutoff")) for i, c in enumerate(cutoffs)])
     per_bucket = lines.groupBy("Customer_ID", "_bucket").agg(
         F.sum("Total_Amount").alias("_spend"), F.max("Date").alias("_last"), F.min("Date").alias("_first"))
     first_seen = (lines.where(F.col("Order_ID").isNotNull())
@@ -192,7 +192,7 @@ def periodic_snapshots(transactions: DataFrame, cutoffs: list[dt.datetime],
                   .groupBy("Customer_ID", "_bucket").agg(F.count(F.lit(1)).alias("_orders")))
     per_bucket = per_bucket.join(first_seen, ["Customer_ID", "_bucket"], "left")
     hist = F.col("_bucket") <= F.col("_k")
-    per_cut = (per_bucket.crossJoin(cuts).groupBy("cutoff", "Customer_ID").agg(
+    per_cut = (per_bucket.select("*", F.inline(cuts)).groupBy("cutoff", "Customer_ID").agg(
         F.coalesce(F.sum(F.when(hist, F.col("_orders"))), F.lit(0)).cast("bigint").alias("orders_count"),
         F.coalesce(F.sum(F.when(hist, F.col("_spend"))), F.lit(0.0)).alias("total_spend"),
         F.max(F.when(hist, F.col("_last"))).alias("last_order_date"),

@@ -5,7 +5,7 @@ runs in a single task. :func:`running_totals` computes the same inclusive
 totals in three distributed steps:
 
 1. per group, approximate quantiles of the first order column give up to
-   ``buckets - 1`` split points (a small table: groups x buckets);
+   ``buckets - 1`` split points (one short list, or a small table of groups);
 2. every row gets the bucket its key falls in; equal keys always share a bucket,
    so a bucket is a contiguous range of the order;
 3. each bucket's totals are summed (a tiny table), turned into exclusive offsets
@@ -13,8 +13,9 @@ totals in three distributed steps:
    computed by a window partitioned by (group, bucket).
 
 The split points only balance the work; the result is exact whatever they are.
-The small split-point and offset tables are joined without a broadcast hint, so
-adaptive execution broadcasts them after checking their materialised size.
+The split-point table of grouped input and the bucket offset table are joined
+without a broadcast hint, so adaptive execution broadcasts them only after
+checking their materialised size.
 """
 
 from __future__ import annotations
@@ -24,7 +25,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 256
+_ACCURACY = 10_000
+
+
+def _with_buckets(df: DataFrame, order_col: str, group_cols: list[str], descending: bool,
+                  buckets: int) -> DataFrame:
+    """Add ``_bucket``: the key range of ``order_col`` a row falls in, per group.
+
+    Split points are approximate quantiles. Ungrouped, they are one short list
+    and are inlined as a literal; grouped, they are a table with one row per
+    group, joined on the group columns. Equal keys always share a bucket.
+    """
+    fractions = [i / buckets for i in range(1, buckets)]
+    quantiles = F.percentile_approx(F.col(order_col).cast("double"), fractions,
+                                    max(_ACCURACY, 20 * buckets)).alias("_bounds")
+    if group_cols:
+        keyed = df.join(df.groupBy(*group_cols).agg(quantiles), group_cols, "left")
+        bounds = F.col("_bounds")
+    else:
+        cut = df.agg(quantiles).first()["_bounds"] or []
+        keyed = df
+        bounds = F.array(*[F.lit(float(b)) for b in cut]) if cut else F.array().cast("array<double>")
+    value = F.col(order_col).cast("double")
+    if descending:
+        bucket = F.size(F.filter(bounds, lambda b: b > value))
+    else:
+        bucket = F.size(F.filter(bounds, lambda b: b < value))
+    keyed = keyed.withColumn("_bucket", F.coalesce(bucket, F.lit(0)))
+    return keyed.drop("_bounds") if group_cols else keyed
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str],
@@ -38,21 +67,7 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[
     so pass keys that are unique within a group when ties matter.
     """
     group_cols = list(group_cols)
-    lead = order_cols[0]
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = (df.groupBy(*group_cols) if group_cols else df.groupBy())
-    bounds = bounds.agg(F.percentile_approx(F.col(lead).cast("double"), fractions, 10 * buckets)
-                        .alias("_bounds"))
-    if group_cols:
-        keyed = df.join(bounds, group_cols, "left")
-    else:
-        keyed = df.crossJoin(bounds)  # one row
-    value = F.col(lead).cast("double")
-    if descending:
-        bucket = F.size(F.filter("_bounds", lambda b: b > value))
-    else:
-        bucket = F.size(F.filter("_bounds", lambda b: b < value))
-    keyed = keyed.withColumn("_bucket", F.coalesce(bucket, F.lit(0))).drop("_bounds")
+    keyed = _with_buckets(df, order_cols[0], group_cols, descending, buckets)
 
     totals = keyed.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
@@ -84,17 +99,7 @@ def rows_before(df: DataFrame, order_col: str, group_cols: Sequence[str] = (),
     bucket totals and the ranks are computed in separate passes.
     """
     group_cols = list(group_cols)
-    fractions = [i / buckets for i in range(1, buckets)]
-    grouped = df.groupBy(*group_cols) if group_cols else df.groupBy()
-    bounds = grouped.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 10 * buckets)
-                         .alias("_bounds"))
-    keyed = df.join(bounds, group_cols, "left") if group_cols else df.crossJoin(bounds)
-    value = F.col(order_col).cast("double")
-    if descending:
-        bucket = F.size(F.filter("_bounds", lambda b: b > value))
-    else:
-        bucket = F.size(F.filter("_bounds", lambda b: b < value))
-    keyed = keyed.withColumn("_bucket", F.coalesce(bucket, F.lit(0))).drop("_bounds")
+    keyed = _with_buckets(df, order_col, group_cols, descending, buckets)
     sizes = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     by_bucket = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import days_interval, ntz_literal
 
-# Runs are a dimension table; this bounds the list inlined into expressions and
-# the broadcast of the runs table.
+# Runs are a dimension table; this bounds the list of runs inlined into expressions.
 MAX_RUNS = 10_000
 
 
@@ -52,11 +51,13 @@ def run_scores(score_log: DataFrame, model_runs: DataFrame) -> DataFrame:
     return current_scores(scored).select("run_id", "Customer_ID", "score")
 
 
-def _run_cutoffs(model_runs: DataFrame) -> list:
-    rows = model_runs.select("cutoff").distinct().limit(MAX_RUNS + 1).collect()
+def _runs(model_runs: DataFrame) -> list:
+    """(run_id, cutoff, horizon_days) of every run with a cutoff; at most MAX_RUNS."""
+    rows = (model_runs.where(F.col("cutoff").isNotNull()).select("run_id", "cutoff", "horizon_days")
+            .limit(MAX_RUNS + 1).collect())
     if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} distinct run cutoffs")
-    return sorted(r[0] for r in rows if r[0] is not None)
+        raise ValueError(f"more than {MAX_RUNS} scoring runs")
+    return rows
 
 
 def run_customer_labels(transactions: DataFrame, model_runs: DataFrame,
@@ -68,9 +69,9 @@ def run_customer_labels(transactions: DataFrame, model_runs: DataFrame,
     each column in ``segments`` (e.g. "Device_Type", "City") the customer's most
     frequent non-null value on or before the run's cutoff, ties to the smallest.
     """
-    cutoffs = _run_cutoffs(model_runs)
-    runs = model_runs.select("run_id", "cutoff", "horizon_days").where(F.col("cutoff").isNotNull())
-    if not cutoffs:
+    runs = _runs(model_runs)
+    cutoffs = sorted({r["cutoff"] for r in runs})
+    if not runs:
         cols = [F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("string").alias("Customer_ID"),
                 F.lit(None).cast("timestamp_ntz").alias("last_order_date"),
                 F.lit(None).cast("int").alias("label")]
@@ -79,15 +80,18 @@ def run_customer_labels(transactions: DataFrame, model_runs: DataFrame,
     cut_array = F.array(*[ntz_literal(c) for c in cutoffs])
     lines = (transactions.where(F.col("Customer_ID").isNotNull() & F.col("Date").isNotNull())
              .withColumn("_bucket", F.size(F.filter(cut_array, lambda c: c < F.col("Date")))))
-    # Index of each run's cutoff in the sorted list: its history is buckets <= k.
-    runs = runs.withColumn("_k", F.array_position(cut_array, F.col("cutoff")).cast("int") - 1)
-    runs = F.broadcast(runs)  # at most MAX_RUNS rows (checked above)
+    # Each run as a literal: its id, the index k of its cutoff (history = buckets <= k)
+    # and its horizon. Every pre-aggregated row is repeated once per run.
+    run_structs = F.array(*[F.struct(F.lit(int(r["run_id"])).cast("bigint").alias("run_id"),
+                                     F.lit(cutoffs.index(r["cutoff"])).alias("_k"),
+                                     F.lit(r["horizon_days"]).cast("int").alias("horizon_days"))
+                            for r in runs])
 
     # One pre-aggregate at (customer, bucket, segment value) grain feeds both the
     # labels and the segment mode: one scan and one shuffle of the order lines.
     cells = lines.groupBy("Customer_ID", "_bucket", *segments).agg(
         F.count(F.lit(1)).alias("_n"), F.max("Date").alias("_last"), F.min("Date").alias("_first"))
-    per_run_cells = cells.crossJoin(runs)
+    per_run_cells = cells.select("*", F.inline(run_structs))
     if len(segments) > 1:
         labels = _labels(per_run_cells, None)
         for seg in segments:

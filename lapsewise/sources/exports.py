@@ -54,20 +54,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     data = data_lines(lines)
     headers = export_headers(lines)
     joined = data.join(headers, "file_name", "left").withColumn("_fields", split_fields(F.col("_text")))
-    typed, errors = [], []
-    for name, dtype in TRANSACTION_COLUMNS:
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
-        value = null_if_token(raw)
-        parsed = parse_as(value, dtype)
-        typed.append(parsed.alias(name))
-        errors.append((value.isNotNull() & parsed.isNull()).cast("int"))
     count_ok = F.coalesce(F.size("_fields") == F.size("_header"), F.lit(False))
-    parse_errors = errors[0]
-    for e in errors[1:]:
+    # Three projections, so every field is extracted and parsed once: raw text
+    # through the file's header, then typed values, then the error count.
+    def field(name: str) -> F.Column:
+        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
+        return null_if_token(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)))
+
+    raw = joined.select("file_name", "line_no", "line", count_ok.alias("field_count_ok"),
+                        *[field(name).alias(f"_raw_{name}") for name in TRANSACTION_NAMES])
+    typed = raw.select("*", *[parse_as(F.col(f"_raw_{name}"), dtype).alias(name)
+                              for name, dtype in TRANSACTION_COLUMNS])
+    failed = [(F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull()).cast("int") for name in TRANSACTION_NAMES]
+    parse_errors = failed[0]
+    for e in failed[1:]:
         parse_errors = parse_errors + e
-    return joined.select("file_name", "line_no", "line", count_ok.alias("field_count_ok"),
-                         *typed, parse_errors.cast("int").alias("parse_errors"))
+    return typed.select("file_name", "line_no", "line", "field_count_ok", *TRANSACTION_NAMES,
+                        parse_errors.cast("int").alias("parse_errors"))
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:
