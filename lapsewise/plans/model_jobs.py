@@ -3,9 +3,9 @@
 All jobs start from the labelled customer snapshot at the 60-day horizon,
 computed once and checkpointed so every later pass reads the same numbers.
 Cross-validated searches store their results in the shared storage folder,
-keyed by the data location, the snapshot cutoff and the grid, so the selection,
-scoring and explanation jobs of the same snapshot reuse a finished search
-instead of repeating it.
+keyed by the data location, the snapshot cutoff, a fingerprint of the snapshot's
+contents and the grid, so the selection, scoring and explanation jobs of the
+same snapshot reuse a finished search instead of repeating it.
 """
 
 from __future__ import annotations
@@ -119,9 +119,20 @@ def forest_fit(spark: SparkSession, data_dir: str, candidate: MD.Candidate = DEF
 
 # --- search and selection --------------------------------------------------------------
 
-def _search_key(data_dir: str, anchors: S.Anchors, candidates: list[MD.Candidate]) -> str:
-    text = json.dumps([data_dir, str(anchors.cutoff), anchors.horizon_days, [c.label() for c in candidates]])
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+def _fingerprint(split: DataFrame) -> list:
+    """A cheap summary of the snapshot's contents: customers, labels, orders, days, spend, folds."""
+    row = split.agg(F.count(F.lit(1)), F.sum("churn"), F.sum("orders_count"), F.sum("recency_days"),
+                    F.round(F.sum("total_spend"), 2), F.sum(F.hash("Customer_ID", "is_test", "fold"))).first()
+    return [str(v) for v in row]
+
+
+def _search_key(data_dir: str, anchors: S.Anchors, candidates: list[MD.Candidate],
+                split: DataFrame | None = None) -> str:
+    """Key of a stored search: data folder, snapshot anchors and contents, and the grid."""
+    parts = [data_dir, str(anchors.cutoff), anchors.horizon_days, [c.label() for c in candidates]]
+    if split is not None:
+        parts.append(_fingerprint(split))
+    return hashlib.sha1(json.dumps(parts).encode()).hexdigest()[:16]
 
 
 def search(spark: SparkSession, data_dir: str, candidates: list[MD.Candidate],
@@ -132,7 +143,7 @@ def search(spark: SparkSession, data_dir: str, candidates: list[MD.Candidate],
     being repeated; a new one is stored for the next job.
     """
     split, anchors = split_snapshot(spark, data_dir)
-    path = f"{storage_root(spark)}/lapsewise/searches/{_search_key(data_dir, anchors, candidates)}"
+    path = f"{storage_root(spark)}/lapsewise/searches/{_search_key(data_dir, anchors, candidates, split)}"
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -168,7 +179,7 @@ def select_model(spark: SparkSession, data_dir: str):
     """
     split, anchors = split_snapshot(spark, data_dir)
     grids = MD.logistic_grid() + MD.forest_grid()
-    path = f"{storage_root(spark)}/lapsewise/selections/{_search_key(data_dir, anchors, grids)}"
+    path = f"{storage_root(spark)}/lapsewise/selections/{_search_key(data_dir, anchors, grids, split)}"
     try:
         stored = spark.read.parquet(f"{path}/selection")
         model_path = stored.first()["model_path"]
