@@ -4,8 +4,10 @@ A cumulative sum written as ``sum(x) OVER (ORDER BY k)`` with no partitioning
 runs in a single task. :func:`running_totals` computes the same inclusive
 totals in three distributed steps:
 
-1. per group, approximate quantiles of the first order column give up to
-   ``buckets - 1`` split points (one short list, or a small table of groups);
+1. the bucket count follows the rows per group (about ``ROWS_PER_BUCKET`` rows
+   per bucket, one bucket for small groups); per group, approximate quantiles
+   of the first order column give ``buckets - 1`` split points (one short
+   list, or a small table of groups);
 2. every row gets the bucket its key falls in; equal keys always share a bucket,
    so a bucket is a contiguous range of the order;
 3. each bucket's totals are summed (a tiny table), turned into exclusive offsets
@@ -25,10 +27,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+ROWS_PER_BUCKET = 200_000  # aim for window partitions of about this many rows
+MAX_BUCKETS = 4096
 _ACCURACY = 10_000
 
 
+def bucket_count(df: DataFrame, group_cols: Sequence[str]) -> int:
+    """Buckets per group so that each holds about ROWS_PER_BUCKET rows (one small count)."""
+    groups = F.approx_count_distinct(F.struct(*group_cols)) if group_cols else F.lit(1)
+    n, g = df.agg(F.count(F.lit(1)), groups).first()
+    per_group = (n or 0) / max(g or 1, 1)
+    return int(min(MAX_BUCKETS, max(1, -(-per_group // ROWS_PER_BUCKET))))
+
+
 def _with_buckets(df: DataFrame, order_col: str, group_cols: list[str], descending: bool,
                   buckets: int) -> DataFrame:
     """Add ``_bucket``: the key range of ``order_col`` a row falls in, per group.
@@ -37,6 +48,8 @@ def _with_buckets(df: DataFrame, order_col: str, group_cols: list[str], descendi
     and are inlined as a literal; grouped, they are a table with one row per
     group, joined on the group columns. Equal keys always share a bucket.
     """
+    if buckets <= 1:
+        return df.withColumn("_bucket", F.lit(0))
     fractions = [i / buckets for i in range(1, buckets)]
     quantiles = F.percentile_approx(F.col(order_col).cast("double"), fractions,
                                     max(_ACCURACY, 20 * buckets)).alias("_bounds")
@@ -58,7 +71,7 @@ def _with_buckets(df: DataFrame, order_col: str, group_cols: list[str], descendi
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str],
                    group_cols: Sequence[str] = (), descending: bool = False,
-                   buckets: int = DEFAULT_BUCKETS, suffix: str = "_cum") -> DataFrame:
+                   buckets: int | None = None, suffix: str = "_cum") -> DataFrame:
     """Add ``<col><suffix>``: inclusive running sums of ``sum_cols`` in key order.
 
     Rows are ordered within each group by ``order_cols`` (ascending, or descending
@@ -67,6 +80,8 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[
     so pass keys that are unique within a group when ties matter.
     """
     group_cols = list(group_cols)
+    if buckets is None:
+        buckets = bucket_count(df, group_cols)
     keyed = _with_buckets(df, order_cols[0], group_cols, descending, buckets)
 
     totals = keyed.groupBy(*group_cols, "_bucket").agg(
@@ -89,7 +104,7 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[
 
 
 def rows_before(df: DataFrame, order_col: str, group_cols: Sequence[str] = (),
-                descending: bool = False, buckets: int = DEFAULT_BUCKETS,
+                descending: bool = False, buckets: int | None = None,
                 name: str = "rows_before") -> DataFrame:
     """Add ``name``: rows of the same group strictly before each row in ``order_col`` order.
 
@@ -99,6 +114,8 @@ def rows_before(df: DataFrame, order_col: str, group_cols: Sequence[str] = (),
     bucket totals and the ranks are computed in separate passes.
     """
     group_cols = list(group_cols)
+    if buckets is None:
+        buckets = bucket_count(df, group_cols)
     keyed = _with_buckets(df, order_col, group_cols, descending, buckets)
     sizes = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     by_bucket = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
