@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from lapsewise.session import new_run_folder
 from lapsewise.sources import exports as X
 from lapsewise.sources.store import VersionedTable, write_table
 from lapsewise.sources.tables import (TRANSACTION_NAMES, conform_transactions, export_files,
-                                      order_exports, table_path, transactions)
+                                      order_exports, table_path)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,12 +119,10 @@ def ingest_files_in_order(spark: SparkSession, lines: DataFrame, manifest: DataF
     committed file merged, last file winning per order. ``hook(step, file)`` is
     called at each step boundary (used to test stops).
     """
-    import uuid
-
     log = VersionedTable(spark, f"{state_root}/log")
     hook = hook or (lambda step, file: None)
     committed = [r.asDict() for r in log.log().orderBy("version").collect()]
-    done = {__import__("json").loads(r["meta"])["file_name"] for r in committed}
+    done = {json.loads(r["meta"])["file_name"] for r in committed}
     order = (manifest.join(lines.select("file_name").distinct(), "file_name", "left_semi")
              .orderBy("received_at", "file_name").select("file_name").collect())
     version = len(committed)
@@ -145,8 +145,6 @@ def ingest_files_in_order(spark: SparkSession, lines: DataFrame, manifest: DataF
 
 
 def _committed_paths(log: VersionedTable) -> list[dict]:
-    import json
-
     out = []
     for r in log.log().orderBy("version").collect():
         meta = json.loads(r["meta"])
