@@ -5,7 +5,8 @@ landing folder, files in arrival order and possibly split over several
 micro-batches, so a file's header can arrive in an earlier batch than its data
 lines. Each micro-batch:
 
-1. records the headers it carries (one row per file) in the batch log;
+1. adds the headers it carries to the set of known headers (one row per file),
+   which every batch writes whole so the next batch reads one small folder;
 2. validates its data lines -- and lines held back earlier -- through the
    headers known so far, exactly as the batch ingest does;
 3. writes accepted rows and quarantined lines, and holds back lines whose
@@ -47,13 +48,12 @@ def run_stream_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         if listed is not None:
             batch = batch.join(listed, "file_name", "left_semi")
-        known = outputs.read("headers", _HEADER_SCHEMA).drop("_batch")
-        held = outputs.read("held", LINE_SCHEMA)
-        if held.columns:
-            last = held.agg(F.max("_batch")).first()[0]
-            held = held.where(F.col("_batch") == last).drop("_batch") if last is not None else held.drop("_batch")
+        # Headers seen so far and lines still waiting for theirs are cumulative
+        # outputs: each batch writes the whole (small) set, the next reads the last one.
+        known = outputs.latest("header_set", _HEADER_SCHEMA, before=batch_id)
+        held = outputs.latest("held", LINE_SCHEMA, before=batch_id)
         headers = batch.where(F.col("line_no") == 1)
-        all_headers = known.unionByName(headers)
+        all_headers = known.unionByName(headers).dropDuplicates(["file_name", "line_no"])
         lines = batch.where(F.col("line_no") != 1).unionByName(held)
         have = all_headers.select("file_name").distinct()
         ready = lines.join(have, "file_name", "left_semi")
@@ -61,7 +61,7 @@ def run_stream_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
         validated = X.validate(all_headers.unionByName(ready)).persist()
         try:
             outputs.write(batch_id, {
-                "headers": headers,
+                "header_set": all_headers,
                 "held": waiting,
                 "accepted": X.accepted_rows(validated),
                 "rejected": X.rejected_lines(validated),
