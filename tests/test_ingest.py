@@ -177,3 +177,17 @@ def test_csv_files_round_trip(spark, data_root, tmp_path):
     tx.where(~half | half.isNull()).select(*reordered).write.options(**options).csv(str(tmp_path / "b"))
     back = read_transactions_csv(spark, str(tmp_path / "*" / "*.csv"))
     assert_same_rows(back.toPandas(), tx.toPandas())
+
+
+def test_snapshot_refresh_twice_gives_same_rows(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="refresh-")
+    table = ig.open_transactions_table(spark, f"{folder}/t", f"{d}/transactions.parquet")
+    accepted, _ = ig.ingest(X.validate(order_exports(spark, d), export_files(spark, d)), f"{folder}/i")
+    merged = ig.apply_exports(table, accepted, export_files(spark, d))
+    first = ig.refresh_snapshot(merged, f"{folder}/snapshot").toPandas()
+    again = ig.refresh_snapshot(ig.apply_exports(table, accepted, export_files(spark, d)),
+                                f"{folder}/snapshot").toPandas()
+    assert_same_rows(again, first)
+    stored = ig.VersionedTable(spark, f"{folder}/snapshot").current()
+    assert stored["version"] == 1 and stored["meta"]["horizon_days"] == 60
