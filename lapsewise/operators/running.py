@@ -4,7 +4,7 @@ A cumulative sum written as ``sum(x) OVER (ORDER BY k)`` with no partitioning
 runs in a single task. :func:`running_totals` computes the same inclusive
 totals in three distributed steps:
 
-1. the bucket count follows the rows per group (about ``ROWS_PER_BUCKET`` rows
+1. the bucket count follows the largest group (about ``ROWS_PER_BUCKET`` rows
    per bucket, one bucket for small groups); per group, approximate quantiles
    of the first order column give ``buckets - 1`` split points (one short
    list, or a small table of groups);
@@ -33,11 +33,16 @@ _ACCURACY = 10_000
 
 
 def bucket_count(df: DataFrame, group_cols: Sequence[str]) -> int:
-    """Buckets per group so that each holds about ROWS_PER_BUCKET rows (one small count)."""
-    groups = F.approx_count_distinct(F.struct(*group_cols)) if group_cols else F.lit(1)
-    n, g = df.agg(F.count(F.lit(1)), groups).first()
-    per_group = (n or 0) / max(g or 1, 1)
-    return int(min(MAX_BUCKETS, max(1, -(-per_group // ROWS_PER_BUCKET))))
+    """Buckets so that the largest group's buckets hold about ROWS_PER_BUCKET rows.
+
+    Sized by the largest group, not the average, so one group holding most rows
+    is still split evenly. One small aggregation.
+    """
+    if group_cols:
+        largest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    else:
+        largest = df.count()
+    return int(min(MAX_BUCKETS, max(1, -(-(largest or 0) // ROWS_PER_BUCKET))))
 
 
 def _with_buckets(df: DataFrame, order_col: str, group_cols: list[str], descending: bool,

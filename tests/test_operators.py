@@ -174,3 +174,15 @@ def test_features_ignore_rows_after_cutoff(spark):
         tx = _tx(spark, rows)
         out.append(sorted(tuple(r) for r in S.customer_snapshot(tx, S.resolve_anchors(tx, 60)).select(*cols).collect()))
     assert out[0] == out[1]
+
+
+def test_bucket_count_follows_largest_group(spark, monkeypatch):
+    from lapsewise.operators import running
+
+    # One group holds almost all rows; it alone decides the bucket count.
+    rows = [("big", float(i), 1) for i in range(900)] + [(f"g{i}", 1.0, 1) for i in range(100)]
+    df = spark.createDataFrame(rows, "g string, k double, w long")
+    monkeypatch.setattr(running, "ROWS_PER_BUCKET", 100)
+    assert running.bucket_count(df, ["g"]) == 9
+    got = {r["k"]: r["w_cum"] for r in running_totals(df.where(F.col("g") == "big"), ["k"], ["w"], ["g"]).collect()}
+    assert got == {float(i): i + 1 for i in range(900)}
