@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.functions.parsing import null_if_token, parse_as, split_fields, strip_bom, strip_line_end
-from lapsewise.sources.tables import TRANSACTION_COLUMNS, TRANSACTION_NAMES
+from lapsewise.functions.parsing import split_fields, strip_bom, strip_line_end
+from lapsewise.sources.exports import typed_fields
+from lapsewise.sources.tables import TRANSACTION_NAMES
 
 
 def read_transactions_csv(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
@@ -30,9 +31,5 @@ def read_transactions_csv(spark: SparkSession, path: str, with_file: bool = Fals
                .agg(F.first("_fields").alias("_header")))
     data = lines.where(~F.col("_is_header") & (F.col("_text") != "")).join(headers, "file_name")
     data = data.where(F.size("_fields") == F.size("_header"))
-    cols = []
-    for name, dtype in TRANSACTION_COLUMNS:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        cols.append(parse_as(null_if_token(F.try_element_at(F.col("_fields"), pos)), dtype).alias(name))
-    out = data.select("file_name", *cols)
+    out = typed_fields(data, ["file_name"]).drop("parse_errors")
     return out if with_file else out.drop("file_name")

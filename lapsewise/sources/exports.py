@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapsewise.functions.parsing import (null_if_token, parse_as, split_fields, strip_bom,
                                          strip_line_end)
@@ -55,24 +56,51 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     headers = export_headers(lines)
     joined = data.join(headers, "file_name", "left").withColumn("_fields", split_fields(F.col("_text")))
     count_ok = F.coalesce(F.size("_fields") == F.size("_header"), F.lit(False))
-    # Three projections, so every field is extracted and parsed once: raw text
-    # through the file's header, then typed values, then the error count.
-    def field(name: str) -> F.Column:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
+    keyed = joined.select("file_name", "line_no", "line", count_ok.alias("field_count_ok"), "_fields", "_header")
+    return typed_fields(keyed, ["file_name", "line_no", "line", "field_count_ok"])
+
+
+def typed_fields(df: DataFrame, keep: list[str]) -> DataFrame:
+    """The 18 typed transaction columns and ``parse_errors`` from ``_fields`` and ``_header``.
+
+    Each parsing rule appears once per type, not once per column, which keeps
+    the generated code small: the 18 raw fields are picked through the header
+    into one array, each type's fields are parsed by one lambda, and the error
+    count compares non-null raw and parsed values per type.
+    """
+    names = F.array(*[F.lit(n) for n in TRANSACTION_NAMES])
+
+    def pick(name: F.Column) -> F.Column:
+        pos = F.array_position(F.col("_header"), name).cast("int")
         return null_if_token(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)))
 
-    raw = joined.select("file_name", "line_no", "line", count_ok.alias("field_count_ok"),
-                        *[field(name).alias(f"_raw_{name}") for name in TRANSACTION_NAMES])
-    typed = raw.select("*", *[parse_as(F.col(f"_raw_{name}"), dtype).alias(name)
-                              for name, dtype in TRANSACTION_COLUMNS])
-    failed = [(F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull()).cast("int") for name in TRANSACTION_NAMES]
-    parse_errors = failed[0]
-    for e in failed[1:]:
+    raw = df.select(*keep, F.transform(names, pick).alias("_raw"))
+    index = {name: i for i, name in enumerate(TRANSACTION_NAMES)}
+    groups: dict[str, list[tuple[str, T.DataType]]] = {}
+    for name, dtype in TRANSACTION_COLUMNS:
+        groups.setdefault(dtype.simpleString(), []).append((name, dtype))
+    parsed_cols, errors = [], []
+    for key, members in groups.items():
+        dtype = members[0][1]
+        raw_group = F.array(*[F.col("_raw")[index[n]] for n, _ in members])
+        parsed_cols.append(F.transform(raw_group, _parser(dtype)).alias(f"_p_{key}"))
+        errors.append(F.size(F.filter(raw_group, lambda v: v.isNotNull()))
+                      - F.size(F.filter(F.col(f"_p_{key}"), lambda v: v.isNotNull())))
+    typed = raw.select("*", *parsed_cols)
+    parse_errors = errors[0]
+    for e in errors[1:]:
         parse_errors = parse_errors + e
-    return typed.select("file_name", "line_no", "line", "field_count_ok", *TRANSACTION_NAMES,
+    by_name = {name: F.col(f"_p_{key}")[j].alias(name)
+               for key, members in groups.items() for j, (name, _) in enumerate(members)}
+    return typed.select(*keep, *[by_name[n] for n in TRANSACTION_NAMES],
                         parse_errors.cast("int").alias("parse_errors"))
 
 
+def _parser(dtype: T.DataType):
+    """A one-argument lambda parsing a text value into ``dtype``."""
+    return lambda v: parse_as(v, dtype)
+
+
 def csv_scan(lines: DataFrame) -> DataFrame:
     """Typed rows of data lines whose field count equals their header's."""
     parsed = parse_lines(lines)
