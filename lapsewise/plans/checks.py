@@ -1,4 +1,8 @@
-"""Loading the DuckDB check queries kept next to this module."""
+"""DuckDB statements of what many jobs return, kept as ``<query>.sql`` beside the jobs.
+
+Each statement runs in DuckDB over the marketplace tables registered as views
+under their own names; the tests compare every such job with its statement.
+"""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ import math
 import pandas as pd
 
 from lapsewise.plans import snapshot_jobs as sn
-from lapsewise.sql.checks import check_sql
+from lapsewise.plans.checks import check_sql
 from tests.frames import duck_rows
 
 

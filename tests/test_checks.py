@@ -7,7 +7,7 @@ import pytest
 from lapsewise.plans import evaluation_jobs as ev
 from lapsewise.plans import model_jobs as md
 from lapsewise.plans import snapshot_jobs as sn
-from lapsewise.sql.checks import all_checks, check_sql
+from lapsewise.plans.checks import all_checks, check_sql
 from tests.frames import assert_same_rows, duck_rows
 
 JOBS = {
