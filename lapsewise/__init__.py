@@ -8,12 +8,13 @@ is planned by Catalyst and runs wherever the session runs.
 
 Sub-packages:
 
-* ``sources``   - table readers, landed CSV export parsing and a versioned table folder
+* ``sources``   - table and CSV file readers, landed export parsing and a versioned table folder
 * ``functions`` - reusable column expressions (null tokens, typed parsing, safe division)
 * ``operators`` - snapshot, evaluation, segment, preprocessing, sampling, model and
                   analytics operators
-* ``plans``     - composite jobs (ingest and merge, restartable ingest, backtests,
-                  the whole model run and campaign scoring)
+* ``plans``     - jobs of (spark, data_dir): snapshots, backtests, ingest and merge,
+                  models, the whole model run and campaign scoring; with DuckDB
+                  statements of what many of them return, used by the tests
 * ``streaming`` - Structured Streaming versions of ingest and customer state
 """
 
