@@ -31,7 +31,7 @@ FORMATS = [
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_-]{5,}"
-LEAST_EVIDENCE = 15.0  # natural log of the odds a token must reach
+LEAST_EVIDENCE = 8.0  # natural log of the odds a token must reach
 IDENTIFIER_TEXTS = 5_000  # upper bound of texts whose identifiers are learnt
 
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
