@@ -38,6 +38,7 @@ HASH_BYTES = 6
 COUNTER_BITS = 18
 COUNTER_PARTS = 16
 BLOCK_SHINGLES = 2_000_000
+BROADCAST_ROWS = 500_000  # keys up to this number are sent to the sets; beyond it the sets are shuffled to the keys
 ROWS_AT_ONCE = 1024
 
 
@@ -149,6 +150,11 @@ def rare_shingles(sets: DataFrame, frequencies: np.ndarray, percent: int = PERCE
         pick, f"token bigint, doc_id {key}, n_shingles bigint")
 
 
+def _join_keys(sets: DataFrame, keys: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the wide table of sets with a stored table of keys, without shuffling the sets when keys are few."""
+    return sets.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, "doc_id", how)
+
+
 def block_links(members: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) found by a signature tree in each block of ``members`` (block, doc_id, component)."""
     key = sets.schema["doc_id"].dataType.simpleString()
@@ -173,7 +179,7 @@ def block_links(members: DataFrame, sets: DataFrame, percent: int = PERCENT) ->
                 held.append(_unpacked(data))
         yield links()
 
-    return (members.join(sets.select("doc_id", "shingles"), "doc_id")
+    return (_join_keys(sets.select("doc_id", "shingles"), stored(members, "blocks"))
             .select("block", "doc_id", "component", "shingles")
             .repartition("block").sortWithinPartitions("block", "component")
             .mapInArrow(trees, f"a {key}, b {key}"))
@@ -190,9 +196,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     every = stored(shingle_sets(documents_of(docs, id_column, text_column), words), "shingle-sets")
     classes = stored(every.where("n_shingles > 0 and doc_id is not null").groupBy("fingerprint").agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "shingle-classes")
+    usable = every.where("n_shingles > 0 and doc_id is not null")
     copied = classes.where("copies > 1").select("fingerprint", "first")
-    sets = every.where("n_shingles > 0 and doc_id is not null").join(copied, "fingerprint", "left").where(
-        F.col("first").isNull() | (F.col("first") == F.col("doc_id")))
+    copies = stored(usable.select("doc_id", "fingerprint").join(copied, "fingerprint").where("doc_id <> first")
+                    .select("doc_id").distinct(), "shingle-copies")
+    sets = _join_keys(usable, copies, "left_anti")
 
     chunk = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
     keyed = sets.select("doc_id", "n_shingles", "min_hash").distinct()
