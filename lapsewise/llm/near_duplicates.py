@@ -6,8 +6,8 @@ The join is exact and returns components, not pairs:
 2. Classes that share a minimum hash meet in a block, and signature trees connect most near
    copies there. This only makes the next step small.
 3. With shingles ordered from rare to frequent, two similar sets must share one of their first
-   ``n - ceil(0.8 n) + 1`` shingles. Classes that share such a shingle but are not connected yet
-   meet in a block, and signature trees find every missing link.
+   ``n - ceil(0.8 n) + 1`` shingles. Classes that share such a shingle, are not connected yet and
+   are of fitting sizes meet in a block, and signature trees find every missing link.
 
 Blocks that are too large for a task are cut into chunks, and in step 3 every pair of chunks
 meets. Frequencies come from a table of fixed size, counted over all documents; any order gives
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.llm.components import connected_components
@@ -125,7 +125,11 @@ def shingle_frequencies(sets: DataFrame) -> np.ndarray:
 
 
 def rare_shingles(sets: DataFrame, frequencies: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """(token, doc_id, n_shingles) for the first shingles of each set, from rare to frequent."""
+    """(token, doc_id, n_shingles, reach) for the first shingles of each set, from rare to frequent.
+
+    Two similar sets have enough left from their first common shingle on, so a set of more than
+    ``reach`` shingles cannot have this one as its first in common with the row's set.
+    """
     key = sets.schema["doc_id"].dataType.simpleString()
     held = sets.sparkSession.sparkContext.broadcast(frequencies)
 
@@ -141,13 +145,16 @@ def rare_shingles(sets: DataFrame, frequencies: np.ndarray, percent: int = PERCE
                     rarity = counts[values & ((1 << COUNTER_BITS) - 1)]
                     chosen.append(values[np.lexsort((values, rarity))[:first]])
                 sizes = [len(c) for c in chosen]
-                rows = pa.array(np.repeat(np.arange(batch.num_rows), sizes))
+                rows = np.repeat(np.arange(batch.num_rows), sizes)
+                total = batch.column(1).to_numpy()[rows]
+                left = total - np.concatenate([np.arange(size) for size in sizes])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(chosen)), batch.column(0).take(rows), batch.column(1).take(rows)],
-                    names=["token", "doc_id", "n_shingles"])
+                    [pa.array(np.concatenate(chosen)), batch.column(0).take(pa.array(rows)), pa.array(total),
+                     pa.array((100 + percent) * left // percent - total)],
+                    names=["token", "doc_id", "n_shingles", "reach"])
 
     return sets.select("doc_id", "n_shingles", "shingles").mapInArrow(
-        pick, f"token bigint, doc_id {key}, n_shingles bigint")
+        pick, f"token bigint, doc_id {key}, n_shingles bigint, reach bigint")
 
 
 def _join_keys(sets: DataFrame, keys: DataFrame, how: str = "inner") -> DataFrame:
@@ -215,15 +222,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = tokens.groupBy("token").agg(
         F.sum("n_shingles").alias("shingles_in_all"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"),
-    ).where("low < high").groupBy("shingles_in_all", "low", "high", "x", "y").agg(F.min("token").alias("token"))
+        F.sum("reach").alias("reach")).where("low < high").groupBy("shingles_in_all", "low", "high", "x", "y").agg(
+        F.max_by("token", "reach").alias("token"))  # of shingles with the same holders, the first in order
     members = stored(
         tokens.join(groups.select("token", "shingles_in_all"), "token")
         .join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("token", "shingles_in_all", "doc_id", F.coalesce("component", "doc_id").alias("component")),
+        .select("token", "shingles_in_all", "doc_id", "n_shingles", "reach", F.coalesce("component", "doc_id").alias("component")),
         "rare-members")
     apart = members.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("token")
-    pieces = members.join(apart, "token").withColumn("chunks", _chunks(block_shingles)).withColumn(
+    by_size = Window.partitionBy("token").orderBy("n_shingles", "doc_id")
+    met = members.join(apart, "token").select(
+        "*", F.lead("n_shingles").over(by_size).alias("next_size"),
+        F.max("reach").over(by_size.rowsBetween(Window.unboundedPreceding, -1)).alias("reach_before")).where(
+        "next_size <= reach or reach_before >= n_shingles")
+    pieces = met.withColumn("chunks", _chunks(block_shingles)).withColumn(
         "own", chunk(F.col("chunks"))).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     blocks = pieces.select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
                            "doc_id", "component")
