@@ -5,9 +5,10 @@ The join is exact and returns components, not pairs:
 1. Each document becomes a sorted set of shingle hashes; documents with equal sets are one class.
 2. Classes that share a minimum hash meet in a block, and signature trees connect most near
    copies there. This only makes the next step small.
-3. With shingles ordered from rare to frequent, two similar sets must share one of their first
-   ``n - ceil(0.8 n) + 1`` shingles. Classes that share such a shingle, are not connected yet and
-   are of fitting sizes meet in a block, and signature trees find every missing link.
+3. With shingles ordered from rare to frequent, two similar sets must share k of their first
+   ``n - ceil(0.8 n) + k`` shingles, where k grows with the size of the set. Classes that share
+   such shingles with others, as many as they must, are not connected yet and are of fitting sizes
+   meet in a block, and signature trees find every missing link.
 
 Blocks that are too large for a task are cut into chunks, and in step 3 every pair of chunks
 meets. Frequencies come from a table of fixed size, counted over all documents; any order gives
@@ -37,6 +38,7 @@ PERCENT = 80
 HASH_BYTES = 6
 COUNTER_BITS = 18
 COUNTER_PARTS = 16
+ASKED_EVERY = 100
 BLOCK_SHINGLES = 2_000_000
 BROADCAST_ROWS = 500_000  # keys up to this number are sent to the sets; beyond it the sets are shuffled to the keys
 ROWS_AT_ONCE = 1024
@@ -141,7 +143,8 @@ def rare_shingles(sets: DataFrame, frequencies: np.ndarray, percent: int = PERCE
                 chosen = []
                 for data in batch.column(2).to_pylist():
                     values = _unpacked(data)
-                    first = len(values) + (-percent * len(values) // 100) + 1  # n - ceil(n * percent / 100) + 1
+                    # n - ceil(n * percent / 100) + the shared shingles that are asked for
+                    first = len(values) + (-percent * len(values) // 100) + 1 + len(values) // ASKED_EVERY
                     rarity = counts[values & ((1 << COUNTER_BITS) - 1)]
                     chosen.append(values[np.lexsort((values, rarity))[:first]])
                 sizes = [len(c) for c in chosen]
@@ -223,16 +226,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.sum("n_shingles").alias("shingles_in_all"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"),
         F.sum("reach").alias("reach")).where("low < high").groupBy("shingles_in_all", "low", "high", "x", "y").agg(
-        F.max_by("token", "reach").alias("token"))  # of shingles with the same holders, the first in order
+        F.count(F.lit(1)).alias("tokens"), F.max_by("token", "reach").alias("token"))  # of shingles with the same holders, the first in order
     members = stored(
-        tokens.join(groups.select("token", "shingles_in_all"), "token")
+        tokens.join(groups.select("token", "tokens", "shingles_in_all"), "token")
         .join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("token", "shingles_in_all", "doc_id", "n_shingles", "reach", F.coalesce("component", "doc_id").alias("component")),
+        .select("token", "tokens", "shingles_in_all", "doc_id", "n_shingles", "reach", F.coalesce("component", "doc_id").alias("component")),
         "rare-members")
     apart = members.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("token")
     by_size = Window.partitionBy("token").orderBy("n_shingles", "doc_id")
-    met = members.join(apart, "token").select(
+    # A similar set has at least ``percent`` hundredths of this one's size, and asks for as many.
+    asked = 1 + F.floor(F.ceil(F.col("n_shingles") * F.lit(percent) / 100) / ASKED_EVERY)
+    met = members.join(apart, "token").withColumn(
+        "shared", F.sum("tokens").over(Window.partitionBy("doc_id"))).where(F.col("shared") >= asked).select(
         "*", F.lead("n_shingles").over(by_size).alias("next_size"),
         F.max("reach").over(by_size.rowsBetween(Window.unboundedPreceding, -1)).alias("reach_before")).where(
         "next_size <= reach or reach_before >= n_shingles")

@@ -98,16 +98,18 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     found = stored(rows.select(
         "doc_id", F.concat(*[find_all(text, kind, rank, *how) for rank, (kind, *how) in enumerate(FORMATS)]).alias("known"),
         find_all(text, "random", len(FORMATS), CANDIDATE, 0, 1).alias("tokens")), "secrets")
-    ordinary = text
-    for _, pattern, *_ in FORMATS:
+    ordinary = text  # without the tokens that are still to be judged
+    for pattern in [*(f[1] for f in FORMATS), CANDIDATE]:
         ordinary = F.regexp_replace(ordinary, pattern, " ")
     share = min(1.0, IDENTIFIER_TEXTS / max(1, found.count()))
     words = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))).select(
         F.explode(F.regexp_extract_all(ordinary, F.lit(IDENTIFIER), F.lit(0))).alias("value"))
     ratios = likelihood_ratios(_transitions(found.select(F.explode("known.value").alias("value"))), _transitions(words))
     apart = lambda token: ~F.exists("known", lambda k: (k["start"] < token["end"]) & (token["start"] < k["end"]))
-    return found.select("doc_id", "known", F.filter(
-        "tokens", lambda t: apart(t) & (evidence(t["value"], ratios) >= least_evidence)).alias("added"))
+    judged = F.transform(F.filter("tokens", apart), lambda t: F.struct(
+        t.alias("token"), evidence(t["value"], ratios).alias("evidence")))
+    return found.select("doc_id", "known", F.transform(F.filter(
+        judged, lambda j: j["evidence"] >= least_evidence), lambda j: j["token"]).alias("added"))
 
 
 def span_text(spans: Column) -> Column:
