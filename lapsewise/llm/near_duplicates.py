@@ -36,7 +36,7 @@ from lapsewise.llm.storage import documents_of, stored
 WORDS = 5
 PERCENT = 80
 HASH_BYTES = 6
-COUNTER_BITS = 18
+COUNTER_BITS = 22
 COUNTER_PARTS = 16
 ASKED_EVERY = 100
 BLOCK_SHINGLES = 2_000_000
@@ -96,33 +96,37 @@ def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
 
 def shingle_frequencies(sets: DataFrame) -> np.ndarray:
-    """How many sets hold a shingle of each cell, in a table of fixed size."""
+    """About how many sets hold a shingle of each cell, in a table of fixed size.
+
+    A task reports at most 255 for a cell, which keeps its report small and the order good.
+    """
     size = (1 << COUNTER_BITS) // COUNTER_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+        counts = np.zeros(1 << COUNTER_BITS, dtype=np.int32)
         for batch in batches:
             for data in batch.column(0).to_pylist():
                 np.add.at(counts, _unpacked(data) & ((1 << COUNTER_BITS) - 1), 1)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(COUNTER_PARTS), pa.int32()),
-             pa.array([part.tobytes() for part in counts.reshape(COUNTER_PARTS, size)], pa.binary())],
+             pa.array([part.tobytes() for part in np.minimum(counts, 255).astype(np.uint8).reshape(COUNTER_PARTS, size)],
+                      pa.binary())],
             names=["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, data in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[part] = sums.get(part, 0) + np.frombuffer(data, dtype=np.int64)
+                sums[part] = sums.get(part, np.zeros(size, np.int32)) + np.frombuffer(data, dtype=np.uint8)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
                                           pa.array([s.tobytes() for s in sums.values()], pa.binary())],
                                          names=["part", "counts"])
 
     schema = "part int, counts binary"
-    total = np.zeros((COUNTER_PARTS, size), dtype=np.int64)
+    total = np.zeros((COUNTER_PARTS, size), dtype=np.int32)
     for part, data in (sets.select("shingles").mapInArrow(count, schema)
                        .repartition(COUNTER_PARTS, "part").mapInArrow(add, schema).collect()):
-        total[part] += np.frombuffer(data, dtype=np.int64)
+        total[part] += np.frombuffer(data, dtype=np.int32)
     return total.ravel()
 
 
