@@ -22,9 +22,9 @@ NULL_TOKENS = [
 # A comma is a separator when an even number of double quotes follows it on the
 # line, i.e. it lies outside quotes. Possessive quantifiers keep this linear.
 _SEPARATOR = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-_INT = r"^[+-]?[0-9]+(\.0+)?$"
-_DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_INT = r"^[+-]?[0-9]+(\.0+)?\z"
+_DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def strip_line_end(line: Column) -> Column:
