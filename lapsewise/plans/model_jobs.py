@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from lapsewise.operators import segments as SG
 from lapsewise.operators import snapshot as S
 from lapsewise.plans.common import materialize
 from lapsewise.session import new_run_folder, storage_root
-from lapsewise.sources.store import write_table
+from lapsewise.sources.store import VersionedTable, write_table
 from lapsewise.sources.tables import transactions
 
 HORIZON = S.HORIZON_DAYS
@@ -113,63 +112,61 @@ def forest_fit(spark: SparkSession, data_dir: str, candidate: MD.Candidate = DEF
     """Class-weighted random forest (seed 42) on all customers: impurity importances per feature."""
     snap, _ = labelled_snapshot(spark, data_dir)
     trained = MD.train(snap, candidate)
-    rows = [(pos, name, imp, candidate.label()) for pos, name, imp in MD.feature_weights(trained)]
+    rows = [(pos, name, imp, candidate.label()) for pos, name, imp in MD.feature_weights(spark, trained)]
     return spark.createDataFrame(rows, "position int, name string, importance double, params string")
 
 
 # --- search and selection --------------------------------------------------------------
 
-def _fingerprint(split: DataFrame) -> list:
-    """A cheap summary of the snapshot's contents: customers, labels, orders, days, spend, folds."""
-    row = split.agg(F.count(F.lit(1)), F.sum("churn"), F.sum("orders_count"), F.sum("recency_days"),
-                    F.round(F.sum("total_spend"), 2), F.sum(F.hash("Customer_ID", "is_test", "fold"))).first()
+def _fingerprint(split: DataFrame) -> list[str]:
+    """A checksum of every value of the snapshot, whatever the order of its rows."""
+    values = [F.round(c, 6) if t == "double" else F.col(c) for c, t in split.dtypes]
+    row = split.select(F.xxhash64(*values).alias("h")).agg(
+        F.count(F.lit(1)), F.bit_xor("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
     return [str(v) for v in row]
 
 
-def _search_key(data_dir: str, anchors: S.Anchors, candidates: list[MD.Candidate],
-                split: DataFrame | None = None) -> str:
-    """Key of a stored search: data folder, snapshot anchors and contents, and the grid."""
-    parts = [data_dir, str(anchors.cutoff), anchors.horizon_days, [c.label() for c in candidates]]
-    if split is not None:
-        parts.append(_fingerprint(split))
-    return hashlib.sha1(json.dumps(parts).encode()).hexdigest()[:16]
+def _kept(spark: SparkSession, kind: str, data_dir: str, anchors: S.Anchors, candidates: list[MD.Candidate],
+          split: DataFrame) -> VersionedTable:
+    """Where the result for this data folder, snapshot and grid is kept once it is complete."""
+    parts = [data_dir, str(anchors.cutoff), anchors.horizon_days, [c.label() for c in candidates],
+             _fingerprint(split)]
+    key = hashlib.sha1(json.dumps(parts).encode()).hexdigest()[:16]
+    return VersionedTable(spark, f"{storage_root(spark)}/lapsewise/{kind}/{key}")
 
 
-def search(spark: SparkSession, data_dir: str, candidates: list[MD.Candidate],
-           parallelism: int = 4) -> DataFrame:
+def search(spark: SparkSession, split: DataFrame, anchors: S.Anchors, data_dir: str,
+           candidates: list[MD.Candidate]) -> DataFrame:
     """Cross-validated mean average precision of ``candidates`` on the training customers.
 
     A finished search of the same data, snapshot and grid is read back instead of
-    being repeated; a new one is stored for the next job.
+    being repeated; a new one is stored for the next job. An interrupted one leaves nothing
+    that a later search would read.
     """
-    split, anchors = split_snapshot(spark, data_dir)
-    path = f"{storage_root(spark)}/lapsewise/searches/{_search_key(data_dir, anchors, candidates, split)}"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        pass
-    train = split.where(~F.col("is_test"))
-    result = MD.cross_validate(train, candidates, parallelism=parallelism)
-    return write_table(result.table(spark), path)
+    kept = _kept(spark, "searches", data_dir, anchors, candidates, split)
+    if kept.current() is None:
+        kept.commit(MD.cross_validate(split.where(~F.col("is_test")), candidates).table(spark))
+    return kept.read()
 
 
 def logistic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold search of C over 0.01, 0.1, 1 and 10."""
-    return search(spark, data_dir, MD.logistic_grid())
+    return search(spark, *split_snapshot(spark, data_dir), data_dir, MD.logistic_grid())
 
 
 def forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold search over trees, depth and leaf size (minimum split is not applied)."""
-    return search(spark, data_dir, MD.forest_grid(), parallelism=8)
+    """Five-fold search over trees, depth, minimum split size and minimum leaf size."""
+    return search(spark, *split_snapshot(spark, data_dir), data_dir, MD.forest_grid())
 
 
-def _best(table: DataFrame) -> tuple[MD.Candidate, float]:
-    row = table.where(F.col("best")).first()
+def _best(table: DataFrame, family: str) -> tuple[MD.Candidate, float]:
+    row = table.where(F.col("best") & (F.col("model_family") == family)).first()
     params = json.loads(row["params"])
     return MD.Candidate(row["model_family"], tuple(sorted(params.items()))), row["mean_average_precision"]
 
 
-def select_model(spark: SparkSession, data_dir: str):
+def select_model(spark: SparkSession, data_dir: str, logistic: list[MD.Candidate] | None = None,
+                 forests: list[MD.Candidate] | None = None):
     """Refit each family's best candidate on all training customers; pick the better family.
 
     The forest wins only with a strictly higher cross-validated score. The
@@ -177,30 +174,28 @@ def select_model(spark: SparkSession, data_dir: str):
     reused by later jobs on the same data and snapshot.
     Returns (selection table, chosen TrainedModel, split snapshot, anchors).
     """
+    logistic, forests = logistic or MD.logistic_grid(), forests or MD.forest_grid()
     split, anchors = split_snapshot(spark, data_dir)
-    grids = MD.logistic_grid() + MD.forest_grid()
-    path = f"{storage_root(spark)}/lapsewise/selections/{_search_key(data_dir, anchors, grids, split)}"
-    try:
-        stored = spark.read.parquet(f"{path}/selection")
-        model_path = stored.first()["model_path"]
-        return stored.drop("model_path"), MD.TrainedModel.load(spark, model_path), split, anchors
-    except AnalysisException:
-        pass
-    train = split.where(~F.col("is_test"))
-    lr_c, lr_s = _best(logistic_search(spark, data_dir))
-    rf_c, rf_s = _best(forest_search(spark, data_dir))
-    chosen_family = MD.FOREST if rf_s > lr_s else MD.LOGISTIC
-    models = {MD.LOGISTIC: MD.train(train, lr_c), MD.FOREST: MD.train(train, rf_c)}
-    rows = [(MD.LOGISTIC, lr_c.label(), float(lr_s), chosen_family == MD.LOGISTIC),
-            (MD.FOREST, rf_c.label(), float(rf_s), chosen_family == MD.FOREST)]
-    table = spark.createDataFrame(rows, "model_family string, params string, "
-                                        "cv_average_precision double, selected boolean")
-    # The model goes to a fresh folder first; the selection table, written last,
-    # names it, so an interrupted run leaves nothing that a later run would read.
-    model_path = f"{path}/model-{uuid.uuid4().hex[:12]}"
-    models[chosen_family].save(spark, model_path, {"snapshot_cutoff": str(anchors.cutoff)})
-    write_table(table.withColumn("model_path", F.lit(model_path)), f"{path}/selection")
-    return table, models[chosen_family], split, anchors
+    kept = _kept(spark, "selections", data_dir, anchors, logistic + forests, split)
+    if kept.current() is None:
+        train = split.where(~F.col("is_test"))
+        found = search(spark, split, anchors, data_dir, logistic + forests)
+        best = [_best(found, family) for family in (MD.LOGISTIC, MD.FOREST)]
+        chosen = choose_family(*(score for _, score in best))
+        with ThreadPoolExecutor(len(best)) as pool:
+            models = {m.candidate.family: m for m in pool.map(lambda b: MD.train(train, b[0]), best)}
+        table = spark.createDataFrame([(c.family, c.label(), float(score), c.family == chosen) for c, score in best],
+                                      "model_family string, params string, cv_average_precision double, "
+                                      "selected boolean")
+        path = f"{new_run_folder(spark, 'models')}/model"
+        models[chosen].save(spark, path, {"snapshot_cutoff": str(anchors.cutoff)})
+        kept.commit(table, {"model_path": path})
+    return kept.read(), MD.TrainedModel.load(spark, kept.current()["meta"]["model_path"]), split, anchors
+
+
+def choose_family(logistic_score: float, forest_score: float) -> str:
+    """The family with the higher cross-validated score, logistic on a tie."""
+    return MD.FOREST if forest_score > logistic_score else MD.LOGISTIC
 
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,18 +219,19 @@ def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feature coefficients (logistic) or impurity importances (forest) of the selected model."""
     _, trained, _, _ = select_model(spark, data_dir)
-    rows = [(trained.candidate.family, pos, name, value) for pos, name, value in MD.feature_weights(trained)]
+    rows = [(trained.candidate.family, pos, name, value) for pos, name, value in MD.feature_weights(spark, trained)]
     return spark.createDataFrame(rows, "model_family string, position int, name string, weight double")
 
 
-def churn_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_model_run(spark: SparkSession, data_dir: str, logistic: list[MD.Candidate] | None = None,
+                    forests: list[MD.Candidate] | None = None) -> DataFrame:
     """Whole run: snapshot, split, tuning, hold-out scoring, threshold and segment report.
 
     One row per reported scope: the test set overall ('overall'), each qualifying
     device and city segment, with support, average precision and the precision,
     recall and F1 at the F1-best threshold of the test scores.
     """
-    selection, trained, split, _ = select_model(spark, data_dir)
+    _, trained, split, _ = select_model(spark, data_dir, logistic, forests)
     family = trained.candidate.family
     scored = materialize(_scored_test(trained, split).withColumn("run", F.lit(family)))
     run = ("run",)

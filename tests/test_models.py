@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
+from lapsewise.operators import forests
 from lapsewise.operators import models as MD
 from lapsewise.operators import preprocess as P
 from lapsewise.plans import model_jobs as md
@@ -44,12 +46,6 @@ def test_logistic_matches_newton(spark, data_root):
         assert got.loc[pos] == pytest.approx(b[pos + 1], rel=1e-4, abs=1e-6)
 
 
-def test_forest_grid_is_what_spark_can_grow():
-    grid = MD.forest_grid()
-    assert len(grid) == 18
-    assert {c.as_dict["max_depth"] for c in grid} == {5, 10, None}
-
-
 def test_scoring_beats_base_rate(spark, data_root):
     d = f"{data_root}/sf0.01"
     snap, _ = md.labelled_snapshot(spark, d)
@@ -67,14 +63,76 @@ def test_scoring_beats_base_rate(spark, data_root):
 
 def test_search_keeps_first_best_candidate_on_a_tie():
     grid = MD.logistic_grid([0.01, 0.1, 1.0])
-    result = MD.SearchResult(MD.LOGISTIC, {grid[0]: [0.5, 0.7], grid[1]: [0.6, 0.6], grid[2]: [0.7, 0.5]})
-    best, score = result.best()
-    assert best == grid[0] and score == pytest.approx(0.6)
+    result = MD.SearchResult({grid[0]: [0.5, 0.7], grid[1]: [0.7, 0.5], grid[2]: [0.5, 0.5]})
+    assert result.best(MD.LOGISTIC) == grid[0]
 
 
-def test_forest_candidates_keep_grid_order():
+def test_forest_grid_holds_every_combination_in_order():
     grid = MD.forest_grid()
-    first = grid[0].as_dict
-    assert (first["n_estimators"], first["max_depth"], first["min_samples_leaf"]) == (200, 5, 1)
-    assert len({(c.as_dict["n_estimators"], c.as_dict["max_depth"], c.as_dict["min_samples_leaf"])
-                for c in grid}) == len(grid)
+    assert len(set(grid)) == 54
+    assert grid[0].as_dict == {"n_estimators": 200, "max_depth": 5, "min_samples_split": 2, "min_samples_leaf": 1}
+    with pytest.raises(ValueError):
+        MD.tree_depth({"max_depth": 31})
+
+
+def test_logistic_wins_a_tie():
+    assert md.choose_family(0.5, 0.5) == MD.LOGISTIC
+    assert md.choose_family(0.5, 0.6) == MD.FOREST
+
+
+@pytest.fixture(scope="module")
+def small_forest(spark):
+    """A forest grown on made-up rows whose label follows the first of three features, with some noise."""
+    draw = np.random.default_rng(7)
+    x = draw.normal(size=(400, 3))
+    y = (x[:, 0] + 0.3 * draw.normal(size=400) > 0).astype(int)
+    rows = spark.createDataFrame([(Vectors.dense(v), int(c), 1.0) for v, c in zip(x, y)],
+                                 ["features", "churn", "weight"]).coalesce(1).cache()
+    grown = MD.Candidate(MD.FOREST, (("max_depth", None), ("min_samples_leaf", 1), ("min_samples_split", 2),
+                                     ("n_estimators", 6)))
+    model = MD.fit_candidate(grown, rows, 400.0)
+    return rows, model, forests.tree_nodes(spark, model)
+
+
+def test_uncut_forest_scores_as_spark_does(small_forest):
+    rows, model, nodes = small_forest
+    shares = forests.leaf_shares(nodes, [forests.Cut(), forests.Cut(0)])
+    got = forests.cut_scores(model, MD.churn_probability(model, rows), shares, [6, 1]).toPandas()
+    scores = np.stack(got["scores"])
+    assert np.allclose(scores[:, 0], got["score"])
+    assert len(np.unique(scores[:, 1])) == len(np.unique(scores[:, 3])) == 1  # nothing is split at depth 0
+    assert not np.allclose(scores[:, 2], scores[:, 0])
+    assert np.allclose(forests.cut_importances(nodes, forests.Cut(), 3), model.featureImportances.toArray())
+    assert forests.cut_importances(nodes, forests.Cut(3, 20), 3).argmax() == 0
+
+
+def test_cut_nodes_follow_both_limits(small_forest):
+    _, _, nodes = small_forest
+    tree = nodes.where("tree = 0").toPandas().sort_values("id", ignore_index=True)
+    shares = forests.leaf_shares(nodes, [forests.Cut(2, 50)])[0][:, 0]
+
+    def ends(at: int, depth: int, share: float | None) -> list[float]:
+        node = tree.loc[at]
+        if share is None and (node.left < 0 or depth == 2 or node.rows < 50):
+            share = node.weights[1] / sum(node.weights)
+        if node.left < 0:
+            return [share]
+        return ends(node.left, depth + 1, share) + ends(node.right, depth + 1, share)
+
+    assert np.allclose(shares, ends(0, 0, None))
+
+
+def test_whole_run_on_a_small_grid(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    grids = MD.logistic_grid([1.0]), MD.forest_grid([3, 5], [4], [2, 40], [2])
+    report = md.churn_model_run(spark, d, *grids).toPandas()
+    assert (report.scope == "overall").sum() == 1 and report.pr_auc.between(0, 1).all()
+    table, trained, split, anchors = md.select_model(spark, d, *grids)
+    assert table.where("selected").count() == 1
+    again = md.select_model(spark, d, *grids)[1]  # the stored one
+    assert trained.score(split).agg({"score": "sum"}).first() == again.score(split).agg({"score": "sum"}).first()
+    changed = split.withColumn("city", split["preferred_device"])
+    assert md._fingerprint(changed) != md._fingerprint(split)
+    assert md._fingerprint(split.repartition(3)) == md._fingerprint(split)
+    cut = MD.train(split, grids[1][1])
+    assert cut.cut and cut.score(split).where("score between 0 and 1").count() == split.count()
