@@ -225,11 +225,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col("doc_id").alias("component"))
     near = stored(connected_components(block_links(blocks, sets, percent)), "near-components")
 
-    tokens = stored(rare_shingles(sets, shingle_frequencies(sets), percent), "rare-shingles")
+    rare = stored(rare_shingles(sets, shingle_frequencies(sets), percent), "rare-shingles")
+    # Most of these shingles have one holder: narrow rows find that out, and only the others go on.
+    several = rare.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    tokens = stored(rare.join(several.select("token"), "token", "left_semi"), "shared-shingles")
     groups = tokens.groupBy("token").agg(
         F.sum("n_shingles").alias("shingles_in_all"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"),
-        F.sum("reach").alias("reach")).where("low < high").groupBy("shingles_in_all", "low", "high", "x", "y").agg(
+        F.sum("reach").alias("reach")).groupBy("shingles_in_all", "low", "high", "x", "y").agg(
         F.count(F.lit(1)).alias("tokens"), F.max_by("token", "reach").alias("token"))  # of shingles with the same holders, the first in order
     members = stored(
         tokens.join(groups.select("token", "tokens", "shingles_in_all"), "token")
