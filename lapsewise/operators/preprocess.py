@@ -27,11 +27,13 @@ from dataclasses import asdict, dataclass, field
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lapsewise.operators.running import running_totals
 from lapsewise.operators.snapshot import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 # Fitted values reach the driver; this bounds how many slots a feature may have.
+NOT_FEATURES = ("Customer_ID", "churn", "churn_cutoff_anchor", "fold", "weight")
 MAX_SLOTS = 100_000
 
 
@@ -172,11 +174,16 @@ def fit_preprocessor(train: DataFrame, numeric: list[str] | None = None,
                      categorical: list[str] | None = None) -> FittedPreprocessor:
     """Fit fill values, centring, scaling and slots on ``train``.
 
+    By default every numeric column is a feature, but for keys, labels and split columns.
     Only per-feature numbers reach the driver: one median, mean and deviation per
     numeric feature, one mode and the sorted slot values per categorical feature.
     """
-    numeric = [c for c in (numeric or NUMERIC_FEATURES) if c in train.columns]
-    categorical = [c for c in (categorical or CATEGORICAL_FEATURES) if c in train.columns]
+    categorical = [c for c in (CATEGORICAL_FEATURES if categorical is None else categorical) if c in train.columns]
+    if numeric is None:
+        added = [f.name for f in train.schema if isinstance(f.dataType, NumericType)
+                 and f.name not in {*NUMERIC_FEATURES, *categorical, *NOT_FEATURES}]
+        numeric = NUMERIC_FEATURES + added
+    numeric = [c for c in numeric if c in train.columns]
     dtypes = dict(train.dtypes)
     fitted = FittedPreprocessor(numeric, categorical,
                                 input_types={c: dtypes[c] for c in categorical})

@@ -173,7 +173,9 @@ def customer_profile(transactions: DataFrame, anchors: Anchors) -> DataFrame:
 
 
 def customer_recency(transactions: DataFrame, anchors: Anchors) -> DataFrame:
-    """Per customer: last history order time and whole days from it to the cutoff."""
+    """Per customer: last history order time and whole days from it to the cutoff; no rows without dates."""
+    if anchors.cutoff is None:
+        return _empty_snapshot(transactions).select("Customer_ID", "last_order_date", "recency_days")
     hist = history_rows(transactions, anchors)
     out = hist.groupBy("Customer_ID").agg(F.max("Date").alias("last_order_date"))
     return out.select("Customer_ID", "last_order_date",

@@ -9,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 from lapsewise.operators import forests
 from lapsewise.operators import models as MD
 from lapsewise.operators import preprocess as P
+from lapsewise.operators import snapshot as S
 from lapsewise.plans import model_jobs as md
 
 
@@ -136,3 +137,16 @@ def test_whole_run_on_a_small_grid(spark, data_root):
     assert md._fingerprint(split.repartition(3)) == md._fingerprint(split)
     cut = MD.train(split, grids[1][1])
     assert cut.cut and cut.score(split).where("score between 0 and 1").count() == split.count()
+
+
+def test_added_numeric_columns_are_features(spark):
+    rows = spark.createDataFrame([("a", 1, 3.5, "f", 0, 1), ("b", 4, 7.0, "m", 1, 2)],
+                                 "Customer_ID string, orders_count bigint, days_between_orders double, "
+                                 "gender string, churn int, fold int")
+    assert P.fit_preprocessor(rows).feature_names() == ["orders_count", "days_between_orders", "gender=f", "gender=m"]
+    assert P.fit_preprocessor(rows, numeric=[]).feature_names() == ["gender=f", "gender=m"]
+
+
+def test_orders_without_dates_give_no_recency(spark):
+    orders = spark.createDataFrame([("a", None)], "Customer_ID string, Date timestamp_ntz")
+    assert S.customer_recency(orders, S.resolve_anchors(orders, 60)).count() == 0
