@@ -8,7 +8,8 @@ The join is exact and returns components, not pairs:
 3. With shingles ordered from rare to frequent, two similar sets must share k of their first
    ``n - ceil(0.8 n) + k`` shingles, where k grows with the size of the set. Classes that share
    such shingles with others, as many as they must, are not connected yet and are of fitting sizes
-   meet in a block, and signature trees find every missing link.
+   meet in a block. Signature trees over a fifth of each set leave out those without a possible
+   partner there; for the others, signature trees over whole sets find every missing link.
 
 Blocks that are too large for a task are cut into chunks, and in step 3 every pair of chunks
 meets. Frequencies come from a table of fixed size, counted over all documents; any order gives
@@ -22,6 +23,8 @@ links through each of its texts; a null key links with nothing. Texts are read w
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.llm.components import connected_components
-from lapsewise.llm.signature_trees import SignatureTree
+from lapsewise.llm.signature_trees import CandidateTree, SignatureTree
 from lapsewise.llm.storage import documents_of, stored
 
 WORDS = 5
@@ -39,6 +42,7 @@ HASH_BYTES = 6
 COUNTER_BITS = 22
 COUNTER_PARTS = 16
 ASKED_EVERY = 100
+LOW_HASHES = (1 << 8 * HASH_BYTES) // 5  # hashes below this are the sample of a set that is sent first
 BLOCK_SHINGLES = 2_000_000
 BROADCAST_ROWS = 500_000  # keys up to this number are sent to the sets; beyond it the sets are shuffled to the keys
 ROWS_AT_ONCE = 1024
@@ -75,7 +79,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """doc_id, n_shingles, a fingerprint of the set, its minimum hash and the packed set."""
+    """doc_id, n_shingles, a fingerprint of the set, its minimum hash, how many hashes are low, and the packed set."""
     key = docs.schema["doc_id"].dataType.simpleString()
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,11 +92,12 @@ def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
                     [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(p) for p in packed], pa.binary()),
                      pa.array([int(s[0]) if len(s) else None for s in sets], pa.int64()),
+                     pa.array([int(np.searchsorted(s, LOW_HASHES)) for s in sets], pa.int32()),
                      pa.array(packed, pa.binary())],
-                    names=["doc_id", "n_shingles", "fingerprint", "min_hash", "shingles"])
+                    names=["doc_id", "n_shingles", "fingerprint", "min_hash", "n_low", "shingles"])
 
     return docs.mapInArrow(make, f"doc_id {key}, n_shingles bigint, fingerprint binary, min_hash bigint, "
-                                 "shingles binary")
+                                 "n_low int, shingles binary")
 
 
 def shingle_frequencies(sets: DataFrame) -> np.ndarray:
@@ -169,29 +174,51 @@ def _join_keys(sets: DataFrame, keys: DataFrame, how: str = "inner") -> DataFram
     return sets.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, "doc_id", how)
 
 
-def block_links(members: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Links (a, b) found by a signature tree in each block of ``members`` (block, doc_id, component)."""
+def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
+    """Each block with the other columns of its rows; rows must arrive sorted by block."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for block, members in groupby(rows, key=itemgetter(0)):
+        yield block, [row[1:] for row in members]
+
+
+def possible_members(members: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Rows of ``members`` (block, doc_id, component) that may have a new link in their block.
+
+    Only the low hashes of each set are sent. They are a prefix of the sorted set, and two sets
+    share at most what they share there plus all that is left of the smaller rest.
+    """
     key = sets.schema["doc_id"].dataType.simpleString()
     kind = sets.limit(0).select("doc_id").toArrow().schema.field(0).type
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, groups, held = None, [], [], []
+        for block, rows in _blocks_of(batches):
+            if len(rows) > 1:
+                ids, groups, sizes, low = zip(*rows)
+                possible = CandidateTree([_unpacked(data) for data in low], groups, percent, sizes).members()
+                kept = {ids[i]: groups[i] for i in possible}
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block] * len(kept), pa.int64()), pa.array(list(kept), kind),
+                     pa.array(list(kept.values()), kind)], names=["block", "doc_id", "component"])
+
+    low = F.substring("shingles", F.lit(1), F.col("n_low") * HASH_BYTES)
+    return (_join_keys(sets.select("doc_id", "n_shingles", low.alias("low")), stored(members, "possible-blocks"))
+            .select("block", "doc_id", "component", "n_shingles", "low")
+            .repartition("block").sortWithinPartitions("block", "component")
+            .mapInArrow(trees, f"block bigint, doc_id {key}, component {key}"))
 
-        def links() -> pa.RecordBatch:
-            found = SignatureTree(held, groups, percent).connect() if len(held) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in found], kind),
-                                               pa.array([ids[j] for _, j in found], kind)], names=["a", "b"])
 
-        for batch in batches:
-            for name, doc_id, group, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if name != block:
-                    if len(held) > 1:
-                        yield links()
-                    block, ids, groups, held = name, [], [], []
-                ids.append(doc_id)
-                groups.append(group)
-                held.append(_unpacked(data))
-        yield links()
+def block_links(members: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Links (a, b) found by a signature tree in each block of ``members`` (block, doc_id, component)."""
+    key = sets.schema["doc_id"].dataType.simpleString()
+    kind = sets.limit(0).select("doc_id").toArrow().schema.field(0).type
+
+    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _blocks_of(batches):
+            if len(rows) > 1:
+                ids, groups, held = zip(*rows)
+                found = SignatureTree([_unpacked(data) for data in held], groups, percent).connect()
+                yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in found], kind),
+                                                  pa.array([ids[j] for _, j in found], kind)], names=["a", "b"])
 
     return (_join_keys(sets.select("doc_id", "shingles"), stored(members, "blocks"))
             .select("block", "doc_id", "component", "shingles")
@@ -253,7 +280,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "own", chunk(F.col("chunks"))).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     blocks = pieces.select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
                            "doc_id", "component")
-    links = block_links(blocks, sets, percent).union(near.select("node", "component"))
+    links = block_links(possible_members(blocks, sets, percent), sets, percent).union(near.select("node", "component"))
     linked = stored(connected_components(links), "components")
 
     by_class = classes.join(linked, F.col("first") == F.col("node"), "left").select(

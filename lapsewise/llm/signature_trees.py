@@ -3,11 +3,14 @@
 Each node of a tree covers a run of documents. It holds the OR of their token bitmaps, the
 smallest set size and the most hashes that one document loses to shared bits. Two documents below
 nodes X and Y share at most ``popcount(X & Y) + lost`` shingles; when that is less than any pair
-of their sizes needs, the whole pair of nodes is skipped.
+of their sizes needs, the whole pair of nodes is skipped. The same bound works for samples of the
+sets: what a sample leaves out counts as lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 
@@ -18,12 +21,16 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
 
 
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether the Jaccard similarity is at least ``percent`` hundredths."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+def similar(a: np.ndarray, b: np.ndarray, percent: int, size_a: int, size_b: int) -> bool:
+    """Whether the Jaccard similarity can be ``percent`` hundredths or more.
+
+    ``a`` and ``b`` hold all values of sets of these sizes, or those in one range; of whole sets
+    the answer is exact.
+    """
+    if 100 * min(size_a, size_b) < percent * max(size_a, size_b):
         return False
-    both = overlap(a, b)
-    return 100 * both >= percent * (len(a) + len(b) - both)
+    both = min(size_a - len(a), size_b - len(b)) + (overlap(a, b) if len(a) and len(b) else 0)
+    return 100 * both >= percent * (size_a + size_b - both)
 
 
 class SignatureTree:
@@ -33,11 +40,13 @@ class SignatureTree:
     one comparison per member, not one per pair. ``groups`` may name what is connected beforehand.
     """
 
-    def __init__(self, sets: list[np.ndarray], groups: list[int] | None = None, percent: int = 80):
+    def __init__(self, sets: list[np.ndarray], groups: Sequence | None = None, percent: int = 80,
+                 sizes: Sequence[int] | None = None):
         self.sets, self.percent = sets, percent
+        self.sizes = sizes or [len(values) for values in sets]
         self.parent = list(range(len(sets)))
         self.links: list[tuple[int, int]] = []
-        first: dict[int, int] = {}
+        first: dict = {}
         for i, group in enumerate(groups or ()):
             self.parent[i] = first.setdefault(group, i)
 
@@ -64,7 +73,7 @@ class SignatureTree:
                 values = self.sets[start]
                 flags = np.zeros(bits, dtype=bool)
                 flags[values & (bits - 1)] = True
-                made = np.packbits(flags).view(np.uint64), len(values), len(values) - int(flags.sum())
+                made = np.packbits(flags).view(np.uint64), self.sizes[start], self.sizes[start] - int(flags.sum())
             else:
                 a, b = node(start, (start + end) // 2), node((start + end) // 2, end)
                 made = a[0] | b[0], min(a[1], b[1]), max(a[2], b[2])
@@ -110,6 +119,29 @@ class SignatureTree:
 
     def _compare(self, i: int, j: int) -> None:
         a, b = self._root(i), self._root(j)
-        if a != b and similar(self.sets[i], self.sets[j], self.percent):
+        if a != b and self._similar(i, j):
             self.parent[b] = a
             self.links.append((i, j))
+
+    def _similar(self, i: int, j: int) -> bool:
+        return similar(self.sets[i], self.sets[j], self.percent, self.sizes[i], self.sizes[j])
+
+
+class CandidateTree(SignatureTree):
+    """Sets that may be similar to one of another group, judged by samples of the sets.
+
+    Nothing is connected here, and pairs of sets that both have a possible partner are skipped.
+    """
+
+    def members(self) -> list[int]:
+        self.kept = np.zeros(len(self.sets), dtype=bool)
+        self.connect()
+        return np.flatnonzero(self.kept).tolist()
+
+    def _between(self, a: int, b: int, c: int, d: int) -> None:
+        if not (self.kept[a:b].all() and self.kept[c:d].all()):
+            super()._between(a, b, c, d)
+
+    def _compare(self, i: int, j: int) -> None:
+        if self._root(i) != self._root(j) and self._similar(i, j):
+            self.kept[[i, j]] = True
