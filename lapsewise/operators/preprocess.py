@@ -32,9 +32,8 @@ from pyspark.sql.types import NumericType
 from lapsewise.operators.running import running_totals
 from lapsewise.operators.snapshot import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
-# Fitted values reach the driver; this bounds how many slots a feature may have.
+# Numeric columns that describe a row but are no features.
 NOT_FEATURES = ("Customer_ID", "churn", "churn_cutoff_anchor", "fold", "weight")
-MAX_SLOTS = 100_000
 
 
 def as_category(c: Column, dtype: str) -> Column:
@@ -170,6 +169,13 @@ def _with_sizes(df: DataFrame, idx: dict[str, str], sizes: dict[str, int]) -> Da
     return df
 
 
+def numeric_features(rows: DataFrame) -> list[str]:
+    """Numeric columns that are features: the snapshot's own first, then added ones."""
+    added = [f.name for f in rows.schema if isinstance(f.dataType, NumericType)
+             and f.name not in {*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, *NOT_FEATURES}]
+    return [c for c in NUMERIC_FEATURES if c in rows.columns] + added
+
+
 def fit_preprocessor(train: DataFrame, numeric: list[str] | None = None,
                      categorical: list[str] | None = None) -> FittedPreprocessor:
     """Fit fill values, centring, scaling and slots on ``train``.
@@ -179,11 +185,7 @@ def fit_preprocessor(train: DataFrame, numeric: list[str] | None = None,
     numeric feature, one mode and the sorted slot values per categorical feature.
     """
     categorical = [c for c in (CATEGORICAL_FEATURES if categorical is None else categorical) if c in train.columns]
-    if numeric is None:
-        added = [f.name for f in train.schema if isinstance(f.dataType, NumericType)
-                 and f.name not in {*NUMERIC_FEATURES, *categorical, *NOT_FEATURES}]
-        numeric = NUMERIC_FEATURES + added
-    numeric = [c for c in numeric if c in train.columns]
+    numeric = numeric_features(train) if numeric is None else [c for c in numeric if c in train.columns]
     dtypes = dict(train.dtypes)
     fitted = FittedPreprocessor(numeric, categorical,
                                 input_types={c: dtypes[c] for c in categorical})
@@ -218,12 +220,8 @@ def category_slots(train: DataFrame, fitted: FittedPreprocessor) -> dict[str, li
     filled = fitted.filled(train.select(*cats))
     long = filled.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"))
                                              for c in cats])))
-    distinct = long.distinct()
-    n = distinct.count()
-    if n > MAX_SLOTS:
-        raise ValueError(f"{n} category slots exceed the limit of {MAX_SLOTS}")
     out: dict[str, list[str]] = {c: [] for c in cats}
-    for r in distinct.orderBy("feature", "value").collect():
+    for r in long.distinct().orderBy("feature", "value").collect():
         out[r["feature"]].append(r["value"])
     return out
 
@@ -257,8 +255,7 @@ def one_hot_long(df: DataFrame, fitted: FittedPreprocessor, key: str = "Customer
     spark = df.sparkSession
     slots = spark.createDataFrame([r[:4] for r in slots_table(fitted)],
                                   "feature string, category string, slot int, slots int")
-    # Slot values were collected under MAX_SLOTS, so the broadcast has a proven bound.
-    return long.join(F.broadcast(slots), ["feature", "category"], "left").select(
+    return long.join(slots, ["feature", "category"], "left").select(
         key, "feature", "category", "slot", "slots")
 
 
@@ -278,6 +275,6 @@ def design_long(df: DataFrame, fitted: FittedPreprocessor, key: str = "Customer_
                                                   for c in cats])))
     slots = spark.createDataFrame([(r[0], r[1], r[4], r[5]) for r in slots_table(fitted)],
                                   "feature string, slot_value string, position int, name string")
-    cat_rows = long.join(F.broadcast(slots), "feature").select(
+    cat_rows = long.join(slots, "feature").select(
         key, "position", "name", (F.col("category") == F.col("slot_value")).cast("double").alias("value"))
     return num_rows.unionByName(cat_rows)

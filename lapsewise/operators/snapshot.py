@@ -258,28 +258,48 @@ def customer_snapshot(transactions: DataFrame, anchors: Anchors,
         raise ValueError("anchor must be 'last_order' or 'cutoff'")
     if anchors.cutoff is None:
         return _empty_snapshot(transactions)
-    cutoff = anchors.cutoff_lit
-    in_hist = F.col("Date") <= cutoff
     rows = transactions.where(F.col("Customer_ID").isNotNull()
                               & (F.col("Date") <= anchors.window_end_lit))
+    return _labelled_features(rows, ["Customer_ID"], anchors.cutoff_lit, anchors.horizon_days, anchor)
+
+
+def snapshots_at(transactions: DataFrame, cutoffs: list[dt.datetime], horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """The labelled snapshots of several cutoffs, as one table with the column ``cutoff`` first.
+
+    One scan serves all: each order line counts for every cutoff whose history or label window
+    holds it, and lines are combined before they are shuffled.
+    """
+    if not cutoffs:
+        return transactions.sparkSession.createDataFrame([], f"cutoff timestamp_ntz, {snapshot_schema()}")
+    hz = days_interval(horizon_days)
+    reached = F.filter(F.array(*[ntz_literal(c) for c in cutoffs]), lambda c: F.col("Date") <= c + hz)
+    rows = transactions.where(F.col("Customer_ID").isNotNull() & F.col("Date").isNotNull()).select(
+        "*", F.explode(reached).alias("cutoff"))
+    return _labelled_features(rows, ["cutoff", "Customer_ID"], F.col("cutoff"), horizon_days)
+
+
+def _labelled_features(rows: DataFrame, keys: list[str], cutoff: Column, horizon_days: int,
+                       anchor: str = "last_order") -> DataFrame:
+    """Features and label per key from order lines up to the end of the label window."""
+    in_hist = F.col("Date") <= cutoff
     # The exact distinct order count runs as its own light aggregate: inside the
     # main one it would make Spark evaluate every other aggregate (modes, median)
     # per (customer, order) first. Both results are partitioned by customer.
     light = purchase_exprs(in_hist)
-    main = rows.groupBy("Customer_ID").agg(
+    main = rows.groupBy(*keys).agg(
         *light[1:], *profile_exprs(in_hist),
         F.max(F.when(in_hist, F.col("Date"))).alias("last_order_date"),
         F.min(F.when(~in_hist, F.col("Date"))).alias("next_order_date"))
     orders = (rows.where(in_hist & F.col("Order_ID").isNotNull())
-              .select("Customer_ID", "Order_ID").distinct()
-              .groupBy("Customer_ID").agg(F.count(F.lit(1)).cast("bigint").alias("orders_count")))
-    agg = main.join(orders, "Customer_ID", "left").withColumn(
+              .select(*keys, "Order_ID").distinct()
+              .groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("orders_count")))
+    agg = main.join(orders, keys, "left").withColumn(
         "orders_count", F.coalesce(F.col("orders_count"), F.lit(0).cast("bigint")))
-    hz = days_interval(anchors.horizon_days)
+    hz = days_interval(horizon_days)
     start = F.col("last_order_date") if anchor == "last_order" else cutoff
     retained = F.col("next_order_date").isNotNull() & (F.col("next_order_date") <= start + hz)
     return agg.where(F.col("last_order_date").isNotNull()).select(
-        "Customer_ID", *PURCHASE_COLUMNS, *PROFILE_COLUMNS, "last_order_date",
+        *keys, *PURCHASE_COLUMNS, *PROFILE_COLUMNS, "last_order_date",
         whole_days_between("last_order_date", cutoff).alias("recency_days"),
         F.when(retained, 0).otherwise(1).alias("churn"))
 

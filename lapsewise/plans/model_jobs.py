@@ -10,6 +10,7 @@ same snapshot reuse a finished search instead of repeating it.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.functions.columns import ntz_literal
+from lapsewise.operators import analytics as A
 from lapsewise.operators import evaluation as E
 from lapsewise.operators import models as MD
 from lapsewise.operators import preprocess as P
@@ -24,6 +27,7 @@ from lapsewise.operators import sampling as SM
 from lapsewise.operators import segments as SG
 from lapsewise.operators import snapshot as S
 from lapsewise.plans.common import materialize
+from lapsewise.plans.snapshot_jobs import current_features, monthly_feature_snapshots
 from lapsewise.session import new_run_folder, storage_root
 from lapsewise.sources.store import VersionedTable, write_table
 from lapsewise.sources.tables import transactions
@@ -267,7 +271,53 @@ def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = MD.train(snap, MD.logistic_grid([1.0])[0])
     trained.save(spark, f"{folder}/model", {"snapshot_cutoff": str(anchors.cutoff),
                                             "horizon_days": anchors.horizon_days})
-    current = S.Anchors(anchors.max_date, anchors.max_date, HORIZON)
-    features = S.customer_snapshot(tx, current).drop("churn")
-    scores = trained.score(features).select("Customer_ID", "score")
+    scores = trained.score(current_features(tx, anchors)).select("Customer_ID", "score")
     return write_table(scores, f"{folder}/scores")
+
+
+def customer_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raises or lowers every current customer's log-odds of churn."""
+    tx = transactions(spark, data_dir)
+    snap, anchors = labelled_snapshot(spark, data_dir)
+    pre, intercept, coefficients = MD.exact_logistic(snap, 1.0)
+    return MD.contributions(current_features(tx, anchors), snap, pre, intercept, coefficients)
+
+
+def new_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated average precision with and without the average time between orders."""
+    split, anchors = split_snapshot(spark, data_dir)
+    train = split.where(~F.col("is_test"))
+    gaps = A.inter_order_gaps(transactions(spark, data_dir), anchors).drop("order_times")
+    rows = []
+    for name, sample in (("base", train), ("extended", materialize(train.join(gaps, "Customer_ID", "left")))):
+        candidate = MD.logistic_grid([1.0])[0]
+        scores = MD.cross_validate(sample, [candidate]).scores[candidate]
+        rows.append((name, len(P.numeric_features(sample)), sum(scores) / len(scores), min(scores), max(scores)))
+    return spark.createDataFrame(rows, "feature_set string, numeric_features int, mean_average_precision double, "
+                                       "lowest_fold double, highest_fold double")
+
+
+def churn_scoring_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average precision of each month-start snapshot, scored by a model of the latest one with known labels."""
+    snaps = monthly_feature_snapshots(spark, data_dir)
+    sizes = dict(snaps.groupBy("cutoff").count().collect())  # one per month
+    cutoffs = sorted(sizes)
+    known = [(max(p for p in cutoffs if p + dt.timedelta(days=HORIZON) <= c), c) for c in cutoffs
+             if cutoffs[0] + dt.timedelta(days=HORIZON) <= c]
+    folder = new_run_folder(spark, "churn_scoring_backtest")
+
+    def score(months: tuple[dt.datetime, dt.datetime]) -> None:
+        before, at = months
+        rows = snaps.where(F.col("cutoff") == ntz_literal(before)).coalesce(MD.fit_partitions(sizes[before]))
+        model = MD.train(rows, MD.logistic_grid([1.0])[0], tol=1e-6)
+        model.score(snaps.where(F.col("cutoff") == ntz_literal(at))).select(
+            "cutoff", ntz_literal(before).alias("trained_cutoff"), F.col("churn").alias("label"), "score").write.parquet(
+            f"{folder}/scored={at:%Y-%m}")
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(score, known))
+    columns = "cutoff timestamp_ntz, trained_cutoff timestamp_ntz, label int, score double"
+    scored = spark.read.schema(columns).parquet(folder) if known else spark.createDataFrame([], columns)
+    keys = ["cutoff", "trained_cutoff"]
+    totals = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("customers"), F.sum("label").alias("churners"))
+    return totals.join(E.average_precision(scored, keys).select(*keys, "average_precision"), keys)

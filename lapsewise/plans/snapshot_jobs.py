@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators import analytics as A
+from lapsewise.operators import retention as R
 from lapsewise.operators import snapshot as S
 from lapsewise.plans.common import materialize
 from lapsewise.session import new_run_folder
@@ -135,6 +136,36 @@ def monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("cutoff_day")
 
 
+def monthly_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nineteen features and the label at every month start, stored as one table partitioned by cutoff."""
+    tx = transactions(spark, data_dir)
+    snaps = S.snapshots_at(tx, A.month_start_cutoffs(S.latest_order_time(tx), HORIZON), HORIZON)
+    stored = write_table(snaps.withColumn("cutoff_day", F.to_date("cutoff")),
+                         new_run_folder(spark, "monthly_feature_snapshots"), partition_by=["cutoff_day"])
+    return stored.drop("cutoff_day")
+
+
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still silent after each number of days, to justify the churn horizon."""
+    return R.repurchase_survival(transactions(spark, data_dir))
+
+
+def retention_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly active, new, retained, reactivated and lapsed customers, with orders and spend."""
+    return R.retention_dashboard(transactions(spark, data_dir))
+
+
+def current_features(tx: DataFrame, anchors: S.Anchors) -> DataFrame:
+    """The snapshot features of every customer as of the latest order time."""
+    return S.customer_snapshot(tx, S.Anchors(anchors.max_date, anchors.max_date, anchors.horizon_days)).drop("churn")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the customers scored today have moved from those the model is trained on, per feature."""
+    tx, a = _tx_anchors(spark, data_dir)
+    return R.feature_drift(materialize(S.customer_snapshot(tx, a).drop("churn")), materialize(current_features(tx, a)))
+
+
 def churn_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = transactions(spark, data_dir)
     cutoffs = A.month_start_cutoffs(S.latest_order_time(tx), HORIZON)

@@ -1,12 +1,13 @@
 """Reading transaction CSV files from storage.
 
-Each file names the 18 transaction columns in its header, in any order, so the
-files are read as text lines and every line is parsed through its own file's
-header. A header is recognised as the line whose fields are exactly the 18
-column names (a byte-order mark and a trailing carriage return are dropped);
-no data line can look like that. Fields use the same rules as landed exports:
+Each file names the transaction columns in its header, in any order, so the files are
+read as text lines and every line is parsed through its own file's header. A header
+is a line that holds at least half of the 18 column names (a byte-order mark and a
+trailing carriage return are dropped); no data line looks like that. Further columns
+are ignored and missing ones are NULL. Fields use the same rules as landed exports:
 null tokens become NULL and a field that does not parse as its column's type
-becomes NULL. Lines whose field count differs from the header's are skipped.
+becomes NULL. Lines whose field count differs from the header's, and lines of files
+without a header, are skipped; :func:`skipped_csv_lines` counts them.
 """
 
 from __future__ import annotations
@@ -19,17 +20,27 @@ from lapsewise.sources.exports import typed_fields
 from lapsewise.sources.tables import TRANSACTION_NAMES
 
 
-def read_transactions_csv(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
-    """Typed order lines from the CSV files at ``path`` (a file, folder or glob)."""
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Data lines with their fields, and the header of their file where it has one."""
     text = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
                                         strip_line_end(F.col("value")).alias("_text"))
-    fields = split_fields(strip_bom(F.col("_text")))
-    names = F.array_sort(F.array(*[F.lit(n) for n in TRANSACTION_NAMES]))
-    is_header = F.array_sort(fields) == names
-    lines = text.withColumn("_fields", fields).withColumn("_is_header", is_header)
+    names = F.array(*[F.lit(n) for n in TRANSACTION_NAMES])
+    known = F.size(F.array_intersect(F.col("_fields"), names))
+    lines = text.withColumn("_fields", split_fields(strip_bom(F.col("_text")))).withColumn(
+        "_is_header", known >= len(TRANSACTION_NAMES) // 2)
     headers = (lines.where(F.col("_is_header")).groupBy("file_name")
                .agg(F.first("_fields").alias("_header")))
-    data = lines.where(~F.col("_is_header") & (F.col("_text") != "")).join(headers, "file_name")
-    data = data.where(F.size("_fields") == F.size("_header"))
-    out = typed_fields(data, ["file_name"]).drop("parse_errors")
+    return lines.where(~F.col("_is_header") & (F.col("_text") != "")).join(headers, "file_name", "left").withColumn(
+        "_readable", F.coalesce(F.size("_fields") == F.size("_header"), F.lit(False)))
+
+
+def read_transactions_csv(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+    """Typed order lines from the CSV files at ``path`` (a file, folder or glob)."""
+    out = typed_fields(_read_lines(spark, path).where("_readable"), ["file_name"]).drop("parse_errors")
     return out if with_file else out.drop("file_name")
+
+
+def skipped_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, lines, skipped) per file: data lines, and those that cannot be read by its header."""
+    return _read_lines(spark, path).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("_readable")).alias("skipped"))
