@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import decontamination, exact_dedup, near_duplicates, secret_scan, sharding, toxicity, url_filter, warc, word_bpe
+from lapsewise.llm import (decontamination, exact_dedup, fill_in_middle, near_duplicates, packing, secret_scan, sharding,
+                           toxicity, url_filter, warc, word_bpe, word_runs)
 from lapsewise.sources.tables import read_table
 
+END_TOKEN = 1
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
              "com/de/": "block"}
 
@@ -75,3 +77,34 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(k[0]).alias(f"n_{k[0]}") for k in secret_scan.FORMATS],
                         F.sha2(secret_scan.span_text(F.col("known")).cast("binary"), 256).alias("base_sha256"),
                         secret_scan.span_text(F.concat("known", "added")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in training sequences of 2048 tokens: where each piece lies, with a checksum of its ids."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), path, END_TOKEN)
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def middle_first_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, with checksums of the result and of the text rebuilt from it."""
+    found = fill_in_middle.rearrange(read_table(spark, data_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select("doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+                        digest(F.col("output")).alias("output_sha256"),
+                        digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """For every document its longest run of repeated words, and checksums of all runs and of the text without repeats."""
+    found = word_runs.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("longest.length * 1000 div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
