@@ -14,7 +14,9 @@ totals in three distributed steps:
    with a window over the buckets of a group, and added to a running sum
    computed by a window partitioned by (group, bucket).
 
-The split points only balance the work; the result is exact whatever they are.
+A group that needs more than ``SPLITS`` buckets is cut in levels: its buckets become groups that
+are cut again, so neither the buckets of a group nor the rows of a bucket grow with the data. The
+split points only balance the work; the result is exact whatever they are.
 The split-point table of grouped input and the bucket offset table are joined
 without a broadcast hint, so adaptive execution broadcasts them only after
 checking their materialised size.
@@ -27,8 +29,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.operators.spread import spread_join
+
 ROWS_PER_BUCKET = 200_000  # aim for window partitions of about this many rows
-MAX_BUCKETS = 4096
+SPLITS = 256  # buckets that a group is cut into at once
 _ACCURACY = 10_000
 
 
@@ -42,7 +46,7 @@ def bucket_count(df: DataFrame, group_cols: Sequence[str]) -> int:
         largest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
     else:
         largest = df.count()
-    return int(min(MAX_BUCKETS, max(1, -(-(largest or 0) // ROWS_PER_BUCKET))))
+    return max(1, -(-(largest or 0) // ROWS_PER_BUCKET))
 
 
 def _with_buckets(df: DataFrame, order_col: str, group_cols: list[str], descending: bool,
@@ -82,12 +86,21 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[
     Rows are ordered within each group by ``order_cols`` (ascending, or descending
     when ``descending``); the first order column must be numeric and is the one
     bucketed. Rows with equal order keys are ordered arbitrarily among themselves,
-    so pass keys that are unique within a group when ties matter.
+    so pass keys that are unique within a group when ties matter, and sum the rows of
+    a value first when one value may own most of them.
     """
     group_cols = list(group_cols)
     if buckets is None:
         buckets = bucket_count(df, group_cols)
-    keyed = _with_buckets(df, order_cols[0], group_cols, descending, buckets)
+    keyed = _with_buckets(df, order_cols[0], group_cols, descending, min(buckets, SPLITS))
+    if buckets > SPLITS:
+        level = f"_level{len(group_cols)}"
+        keyed = keyed.withColumnRenamed("_bucket", level)
+        finer = bucket_count(keyed, [*group_cols, level])
+        if finer < buckets:
+            return _above(running_totals(keyed, order_cols, sum_cols, [*group_cols, level], descending, finer, suffix),
+                          keyed, level, group_cols, sum_cols, suffix)
+        keyed = keyed.withColumnRenamed(level, "_bucket")  # one value: there is nothing to cut
 
     totals = keyed.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
@@ -108,27 +121,30 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[
         *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"{c}{suffix}") for c in sum_cols])
 
 
+def _above(inner: DataFrame, keyed: DataFrame, level: str, group_cols: list[str], sum_cols: Sequence[str],
+           suffix: str) -> DataFrame:
+    """Totals within the buckets of a level, raised by the totals of the buckets before."""
+    earlier = Window.partitionBy(*group_cols).orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = keyed.groupBy(*group_cols, level).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols]).select(
+        *group_cols, level, *[F.coalesce(F.sum(f"_tot_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in sum_cols])
+    raised = {f"{c}{suffix}": F.col(f"{c}{suffix}") + F.col(f"_before_{c}") for c in sum_cols}
+    return inner.join(offsets, [*group_cols, level], "left").withColumns(raised).select(
+        *[c for c in inner.columns if c != level])
+
+
 def rows_before(df: DataFrame, order_col: str, group_cols: Sequence[str] = (),
                 descending: bool = False, buckets: int | None = None,
                 name: str = "rows_before") -> DataFrame:
     """Add ``name``: rows of the same group strictly before each row in ``order_col`` order.
 
-    Equal values get equal counts (like ``rank() - 1``). Uses the same bucketing as
-    :func:`running_totals`: a bucket offset plus a rank within (group, bucket).
-    ``df`` must be deterministic (read from storage or checkpointed), because the
-    bucket totals and the ranks are computed in separate passes.
+    Equal values get equal counts (like ``rank() - 1``). The rows of each value are counted
+    first, so a value that most rows share is one row in the running totals; the counts are then
+    joined back with that value's rows spread over many tasks. Rows without a value or a group
+    are left out. ``df`` must be deterministic (read from storage or checkpointed), because it is
+    read more than once.
     """
-    group_cols = list(group_cols)
-    if buckets is None:
-        buckets = bucket_count(df, group_cols)
-    keyed = _with_buckets(df, order_col, group_cols, descending, buckets)
-    sizes = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    by_bucket = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group_cols, "_bucket",
-                           F.coalesce(F.sum("_size").over(by_bucket), F.lit(0)).alias("_offset"))
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    within = Window.partitionBy(*group_cols, "_bucket").orderBy(order)
-    ranked = keyed.withColumn("_rank", F.rank().over(within))
-    out = ranked.join(offsets, [*group_cols, "_bucket"], "left")
-    return out.select(*df.columns, (F.col("_offset") + F.col("_rank") - 1).cast("bigint").alias(name))
+    keys = [*group_cols, order_col]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    totals = running_totals(counts, [order_col], ["_rows"], group_cols, descending, buckets)
+    before = totals.select(*keys, (F.col("_rows_cum") - F.col("_rows")).cast("bigint").alias(name))
+    return spread_join(df, before, keys).select(*df.columns, name)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import days_interval, mode_of, ntz_literal, whole_days_between
+from lapsewise.operators.spread import spread_join
 from lapsewise.sources.tables import TRANSACTION_NAMES
 
 HORIZON_DAYS = 60
@@ -198,7 +199,8 @@ def lookahead_orders(transactions: DataFrame, anchors: Anchors) -> DataFrame:
     """Every order line in (last_order_date, last_order_date + horizon] per history customer.
 
     The window can only hold rows after the cutoff, so the scan is restricted to
-    (cutoff, cutoff + horizon] before the interval join on Customer_ID.
+    (cutoff, cutoff + horizon] before the interval join on Customer_ID, which
+    spreads a customer with very many lines over several tasks.
     """
     if anchors.cutoff is None:
         return transactions.select("Customer_ID", "Order_ID", "Date",
@@ -206,7 +208,7 @@ def lookahead_orders(transactions: DataFrame, anchors: Anchors) -> DataFrame:
     last = _last_orders(transactions, anchors)
     ahead = _after_cutoff(transactions, anchors).select("Customer_ID", "Order_ID", "Date")
     hz = days_interval(anchors.horizon_days)
-    return (ahead.join(last, "Customer_ID")
+    return (spread_join(ahead, last, ["Customer_ID"])
             .where(F.col("Date") <= F.col("last_order_date") + hz)
             .select("Customer_ID", "Order_ID", "Date", "last_order_date"))
 
@@ -214,20 +216,15 @@ def lookahead_orders(transactions: DataFrame, anchors: Anchors) -> DataFrame:
 def churn_labels(transactions: DataFrame, anchors: Anchors) -> DataFrame:
     """Per history customer: look-ahead rows after the last order, and churn = 1 when none.
 
-    Look-ahead lines are first collapsed to (customer, time, lines) map-side, then
-    joined to each customer's last order; adaptive execution splits the partition
-    of a heavy customer if it is skewed.
+    Look-ahead lines are counted where they are joined, so a customer with very
+    many of them sends one count from each task.
     """
     if anchors.cutoff is None:
         return transactions.select("Customer_ID", F.lit(0).cast("bigint").alias("lookahead_rows"),
                                    F.lit(1).alias("churn")).where(F.lit(False))
     last = _last_orders(transactions, anchors)
-    ahead = (_after_cutoff(transactions, anchors).groupBy("Customer_ID", "Date")
-             .agg(F.count(F.lit(1)).alias("lines")))
-    hz = days_interval(anchors.horizon_days)
-    counted = (ahead.join(last, "Customer_ID")
-               .where(F.col("Date") <= F.col("last_order_date") + hz)
-               .groupBy("Customer_ID").agg(F.sum("lines").alias("lookahead_rows")))
+    counted = (lookahead_orders(transactions, anchors)
+               .groupBy("Customer_ID").agg(F.count(F.lit(1)).alias("lookahead_rows")))
     out = last.join(counted, "Customer_ID", "left")
     rows = F.coalesce(F.col("lookahead_rows"), F.lit(0)).cast("bigint")
     return out.select("Customer_ID", rows.alias("lookahead_rows"),

@@ -11,6 +11,7 @@ from lapsewise.operators import models as MD
 from lapsewise.operators import preprocess as P
 from lapsewise.operators import snapshot as S
 from lapsewise.plans import model_jobs as md
+from lapsewise.sources.files import read_array
 
 
 def _newton(X, y, w, C, iters=50):
@@ -110,7 +111,7 @@ def test_uncut_forest_scores_as_spark_does(small_forest):
 def test_cut_nodes_follow_both_limits(small_forest):
     _, _, nodes = small_forest
     tree = nodes.where("tree = 0").toPandas().sort_values("id", ignore_index=True)
-    shares = forests.leaf_shares(nodes, [forests.Cut(2, 50)])[0][:, 0]
+    shares = read_array(forests.leaf_shares(nodes, [forests.Cut(2, 50)])[0])[:, 0]
 
     def ends(at: int, depth: int, share: float | None) -> list[float]:
         node = tree.loc[at]
