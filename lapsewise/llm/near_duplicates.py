@@ -3,13 +3,14 @@
 The join is exact and returns components, not pairs:
 
 1. Each document becomes a sorted set of shingle hashes; documents with equal sets are one class.
-2. Classes that share a minimum hash meet in a block, and signature trees connect most near
-   copies there. This only makes the next step small.
+2. Classes that share a minimum hash meet in blocks, and signature trees connect most near
+   copies there. This only makes the next step small. Large blocks are split, and each part gets
+   one class of the others too, through which copies in different parts are connected.
 3. With shingles ordered from rare to frequent, two similar sets must share k of their first
    ``n - ceil(0.8 n) + k`` shingles, where k grows with the size of the set. Classes that share
    such shingles with others, as many as they must, are not connected yet and are of fitting sizes
-   meet in a block. Signature trees over a fifth of each set leave out those without a possible
-   partner there; for the others, signature trees over whole sets find every missing link.
+   meet in a block, where signature trees find every missing link. Similar sets share many such
+   shingles, so groups of shingles with common holders become one block and a set is sent few times.
 
 Blocks that are too large for a task are cut into chunks, and in step 3 every pair of chunks
 meets. Frequencies come from a table of fixed size, counted over all documents; any order gives
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.llm.components import connected_components
-from lapsewise.llm.signature_trees import CandidateTree, SignatureTree
+from lapsewise.llm.signature_trees import SignatureTree
 from lapsewise.llm.storage import documents_of, stored
 
 WORDS = 5
@@ -42,9 +43,8 @@ HASH_BYTES = 6
 COUNTER_BITS = 22
 COUNTER_PARTS = 16
 ASKED_EVERY = 100
-LOW_HASHES = (1 << 8 * HASH_BYTES) // 5  # hashes below this are the sample of a set that is sent first
 BLOCK_SHINGLES = 2_000_000
-BROADCAST_ROWS = 500_000  # keys up to this number are sent to the sets; beyond it the sets are shuffled to the keys
+BLOCK_SETS = 500
 ROWS_AT_ONCE = 1024
 
 
@@ -79,7 +79,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """doc_id, n_shingles, a fingerprint of the set, its minimum hash, how many hashes are low, and the packed set."""
+    """doc_id, n_shingles, a fingerprint of the set, its minimum hash and the packed set."""
     key = docs.schema["doc_id"].dataType.simpleString()
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,12 +92,11 @@ def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
                     [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(p) for p in packed], pa.binary()),
                      pa.array([int(s[0]) if len(s) else None for s in sets], pa.int64()),
-                     pa.array([int(np.searchsorted(s, LOW_HASHES)) for s in sets], pa.int32()),
                      pa.array(packed, pa.binary())],
-                    names=["doc_id", "n_shingles", "fingerprint", "min_hash", "n_low", "shingles"])
+                    names=["doc_id", "n_shingles", "fingerprint", "min_hash", "shingles"])
 
     return docs.mapInArrow(make, f"doc_id {key}, n_shingles bigint, fingerprint binary, min_hash bigint, "
-                                 "n_low int, shingles binary")
+                                 "shingles binary")
 
 
 def shingle_frequencies(sets: DataFrame) -> np.ndarray:
@@ -169,11 +168,6 @@ def rare_shingles(sets: DataFrame, frequencies: np.ndarray, percent: int = PERCE
         pick, f"token bigint, doc_id {key}, n_shingles bigint, reach bigint")
 
 
-def _join_keys(sets: DataFrame, keys: DataFrame, how: str = "inner") -> DataFrame:
-    """Join the wide table of sets with a stored table of keys, without shuffling the sets when keys are few."""
-    return sets.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, "doc_id", how)
-
-
 def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
     """Each block with the other columns of its rows; rows must arrive sorted by block."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
@@ -181,32 +175,6 @@ def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tu
         yield block, [row[1:] for row in members]
 
 
-def possible_members(members: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Rows of ``members`` (block, doc_id, component) that may have a new link in their block.
-
-    Only the low hashes of each set are sent. They are a prefix of the sorted set, and two sets
-    share at most what they share there plus all that is left of the smaller rest.
-    """
-    key = sets.schema["doc_id"].dataType.simpleString()
-    kind = sets.limit(0).select("doc_id").toArrow().schema.field(0).type
-
-    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in _blocks_of(batches):
-            if len(rows) > 1:
-                ids, groups, sizes, low = zip(*rows)
-                possible = CandidateTree([_unpacked(data) for data in low], groups, percent, sizes).members()
-                kept = {ids[i]: groups[i] for i in possible}
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * len(kept), pa.int64()), pa.array(list(kept), kind),
-                     pa.array(list(kept.values()), kind)], names=["block", "doc_id", "component"])
-
-    low = F.substring("shingles", F.lit(1), F.col("n_low") * HASH_BYTES)
-    return (_join_keys(sets.select("doc_id", "n_shingles", low.alias("low")), stored(members, "possible-blocks"))
-            .select("block", "doc_id", "component", "n_shingles", "low")
-            .repartition("block").sortWithinPartitions("block", "component")
-            .mapInArrow(trees, f"block bigint, doc_id {key}, component {key}"))
-
-
 def block_links(members: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) found by a signature tree in each block of ``members`` (block, doc_id, component)."""
     key = sets.schema["doc_id"].dataType.simpleString()
@@ -220,15 +188,15 @@ def block_links(members: DataFrame, sets: DataFrame, percent: int = PERCENT) ->
                 yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in found], kind),
                                                   pa.array([ids[j] for _, j in found], kind)], names=["a", "b"])
 
-    return (_join_keys(sets.select("doc_id", "shingles"), stored(members, "blocks"))
+    return (sets.select("doc_id", "shingles").join(stored(members, "blocks"), "doc_id")
             .select("block", "doc_id", "component", "shingles")
             .repartition("block").sortWithinPartitions("block", "component")
             .mapInArrow(trees, f"a {key}, b {key}"))
 
 
 def _chunks(block_shingles: int):
-    """Chunks that a group needs so that one holds about ``block_shingles``."""
-    return F.ceil(F.col("shingles_in_all") / F.lit(block_shingles)).cast("int")
+    """Chunks that a group needs so that one holds about ``block_shingles``, and :data:`BLOCK_SETS` sets."""
+    return F.ceil(F.greatest(F.col("shingles_in_all") / F.lit(block_shingles), F.col("sets") / F.lit(BLOCK_SETS))).cast("int")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS,
@@ -241,15 +209,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     copied = classes.where("copies > 1").select("fingerprint", "first")
     copies = stored(usable.select("doc_id", "fingerprint").join(copied, "fingerprint").where("doc_id <> first")
                     .select("doc_id").distinct(), "shingle-copies")
-    sets = _join_keys(usable, copies, "left_anti")
+    sets = usable.join(copies, "doc_id", "left_anti")
 
     chunk = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
     keyed = sets.select("doc_id", "n_shingles", "min_hash").distinct()
-    shared = keyed.groupBy("min_hash").agg(F.sum("n_shingles").alias("shingles_in_all"),
-                                           F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    blocks = keyed.join(shared, "min_hash").select(
-        F.xxhash64("min_hash", chunk(_chunks(block_shingles))).alias("block"), "doc_id",
-        F.col("doc_id").alias("component"))
+    shared = keyed.groupBy("min_hash").agg(F.sum("n_shingles").alias("shingles_in_all"), F.count(F.lit(1)).alias("sets"),
+                                           F.min("doc_id").alias("first")).where("sets > 1")
+    parts = _chunks(block_shingles)
+    blocks = keyed.join(shared, "min_hash").withColumn("part", F.explode(
+        F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(chunk(parts))))).select(
+        F.xxhash64("min_hash", "part").alias("block"), "doc_id", F.col("doc_id").alias("component"))
     near = stored(connected_components(block_links(blocks, sets, percent)), "near-components")
 
     rare = stored(rare_shingles(sets, shingle_frequencies(sets), percent), "rare-shingles")
@@ -276,11 +245,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "*", F.lead("n_shingles").over(by_size).alias("next_size"),
         F.max("reach").over(by_size.rowsBetween(Window.unboundedPreceding, -1)).alias("reach_before")).where(
         "next_size <= reach or reach_before >= n_shingles")
-    pieces = met.withColumn("chunks", _chunks(block_shingles)).withColumn(
+    # Any grouping of the shingles lets the same sets meet; each takes the smallest number that its holders know of.
+    grouped = met.select("token", "doc_id", "component", "n_shingles", F.col("token").alias("group"))
+    for _ in range(2):
+        for holder in ("doc_id", "token"):
+            grouped = grouped.withColumn("group", F.min("group").over(Window.partitionBy(holder)))
+    grouped = stored(grouped.select("group", "doc_id", "component", "n_shingles").distinct(), "groups")
+    sizes = grouped.groupBy("group").agg(F.sum("n_shingles").alias("shingles_in_all"), F.count(F.lit(1)).alias("sets"))
+    pieces = grouped.join(sizes, "group").withColumn("chunks", _chunks(block_shingles)).withColumn(
         "own", chunk(F.col("chunks"))).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    blocks = pieces.select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
+    blocks = pieces.select(F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
                            "doc_id", "component")
-    links = block_links(possible_members(blocks, sets, percent), sets, percent).union(near.select("node", "component"))
+    links = block_links(blocks, sets, percent).union(near.select("node", "component"))
     linked = stored(connected_components(links), "components")
 
     by_class = classes.join(linked, F.col("first") == F.col("node"), "left").select(

@@ -3,8 +3,8 @@
 Each node of a tree covers a run of documents. It holds the OR of their token bitmaps, the
 smallest set size and the most hashes that one document loses to shared bits. Two documents below
 nodes X and Y share at most ``popcount(X & Y) + lost`` shingles; when that is less than any pair
-of their sizes needs, the whole pair of nodes is skipped. The same bound works for samples of the
-sets: what a sample leaves out counts as lost.
+of their sizes needs, the whole pair of nodes is skipped. The bound is taken for all documents of
+two small nodes at once, and only pairs that pass it are compared exactly.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
+PAIRS_AT_ONCE = 1024
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
     """Common values of two sorted arrays without repeats."""
@@ -21,16 +22,12 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
 
 
-def similar(a: np.ndarray, b: np.ndarray, percent: int, size_a: int, size_b: int) -> bool:
-    """Whether the Jaccard similarity can be ``percent`` hundredths or more.
-
-    ``a`` and ``b`` hold all values of sets of these sizes, or those in one range; of whole sets
-    the answer is exact.
-    """
-    if 100 * min(size_a, size_b) < percent * max(size_a, size_b):
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether the Jaccard similarity of two sets is ``percent`` hundredths or more."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
         return False
-    both = min(size_a - len(a), size_b - len(b)) + (overlap(a, b) if len(a) and len(b) else 0)
-    return 100 * both >= percent * (size_a + size_b - both)
+    both = overlap(a, b)
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
 class SignatureTree:
@@ -40,10 +37,8 @@ class SignatureTree:
     one comparison per member, not one per pair. ``groups`` may name what is connected beforehand.
     """
 
-    def __init__(self, sets: list[np.ndarray], groups: Sequence | None = None, percent: int = 80,
-                 sizes: Sequence[int] | None = None):
+    def __init__(self, sets: list[np.ndarray], groups: Sequence | None = None, percent: int = 80):
         self.sets, self.percent = sets, percent
-        self.sizes = sizes or [len(values) for values in sets]
         self.parent = list(range(len(sets)))
         self.links: list[tuple[int, int]] = []
         first: dict = {}
@@ -64,23 +59,23 @@ class SignatureTree:
         return self.links
 
     def _build(self) -> None:
-        bits = 1 << min(16, max(8, int(max(map(len, self.sets)) * 2).bit_length()))
+        self.sizes = np.array([len(values) for values in self.sets])
+        bits = 1 << min(16, int(self.sizes.max() * 16).bit_length())
+        self.bitmaps = np.zeros((len(self.sets), max(bits, 64) // 64), dtype=np.uint64)
+        for row, values in zip(self.bitmaps, self.sets):
+            flags = np.zeros(max(bits, 64), dtype=bool)
+            flags[values & (bits - 1)] = True
+            row[:] = np.packbits(flags).view(np.uint64)
+        self.lost = self.sizes - np.bitwise_count(self.bitmaps).sum(axis=1, dtype=np.int64)
         self.nodes: dict[tuple[int, int], tuple[np.ndarray, int, int]] = {}
         self.whole: dict[tuple[int, int], bool] = {}
 
-        def node(start: int, end: int) -> tuple[np.ndarray, int, int]:
-            if end - start == 1:
-                values = self.sets[start]
-                flags = np.zeros(bits, dtype=bool)
-                flags[values & (bits - 1)] = True
-                made = np.packbits(flags).view(np.uint64), self.sizes[start], self.sizes[start] - int(flags.sum())
-            else:
-                a, b = node(start, (start + end) // 2), node((start + end) // 2, end)
-                made = a[0] | b[0], min(a[1], b[1]), max(a[2], b[2])
-            self.nodes[start, end] = made
-            return made
-
-        node(0, len(self.sets))
+    def _node(self, start: int, end: int) -> tuple[np.ndarray, int, int]:
+        """Combined bitmap, smallest size and largest loss below a node."""
+        if (start, end) not in self.nodes:
+            self.nodes[start, end] = (np.bitwise_or.reduce(self.bitmaps[start:end]), int(self.sizes[start:end].min()),
+                                      int(self.lost[start:end].max()))
+        return self.nodes[start, end]
 
     def _connected(self, start: int, end: int) -> bool:
         """Whether everything below a node is one component already."""
@@ -103,14 +98,17 @@ class SignatureTree:
     def _between(self, a: int, b: int, c: int, d: int) -> None:
         if self._root(a) == self._root(c) and self._connected(a, b) and self._connected(c, d):
             return
-        if b - a == d - c == 1:
-            self._compare(a, c)
-            return
-        x, y = self.nodes[a, b], self.nodes[c, d]
+        x, y = self._node(a, b), self._node(c, d)
         needed = self.percent * (x[1] + y[1]) / (100 + self.percent)
         if int(np.bitwise_count(x[0] & y[0]).sum()) + min(x[2], y[2]) < needed:
             return
-        if b - a >= d - c:
+        if (b - a) * (d - c) <= PAIRS_AT_ONCE:
+            shared = np.bitwise_count(self.bitmaps[a:b, None] & self.bitmaps[None, c:d]).sum(axis=2, dtype=np.int64)
+            most = shared + np.minimum(self.lost[a:b, None], self.lost[None, c:d])
+            possible = (100 + self.percent) * most >= self.percent * (self.sizes[a:b, None] + self.sizes[None, c:d])
+            for i, j in np.argwhere(possible).tolist():
+                self._compare(a + i, c + j)
+        elif b - a >= d - c:
             self._between(a, (a + b) // 2, c, d)
             self._between((a + b) // 2, b, c, d)
         else:
@@ -119,29 +117,6 @@ class SignatureTree:
 
     def _compare(self, i: int, j: int) -> None:
         a, b = self._root(i), self._root(j)
-        if a != b and self._similar(i, j):
+        if a != b and similar(self.sets[i], self.sets[j], self.percent):
             self.parent[b] = a
             self.links.append((i, j))
-
-    def _similar(self, i: int, j: int) -> bool:
-        return similar(self.sets[i], self.sets[j], self.percent, self.sizes[i], self.sizes[j])
-
-
-class CandidateTree(SignatureTree):
-    """Sets that may be similar to one of another group, judged by samples of the sets.
-
-    Nothing is connected here, and pairs of sets that both have a possible partner are skipped.
-    """
-
-    def members(self) -> list[int]:
-        self.kept = np.zeros(len(self.sets), dtype=bool)
-        self.connect()
-        return np.flatnonzero(self.kept).tolist()
-
-    def _between(self, a: int, b: int, c: int, d: int) -> None:
-        if not (self.kept[a:b].all() and self.kept[c:d].all()):
-            super()._between(a, b, c, d)
-
-    def _compare(self, i: int, j: int) -> None:
-        if self._root(i) != self._root(j) and self._similar(i, j):
-            self.kept[[i, j]] = True
