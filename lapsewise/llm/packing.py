@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.piece_tokenizer import PieceTokenizer
+from lapsewise.llm.piece_tokenizer import shared_tokenizer
 from lapsewise.llm.storage import documents_of, stored
 
 CAPACITY = 2048
@@ -138,7 +138,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_token: int, id_col
     end = end_token.to_bytes(ID_BYTES, "little")
 
     def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        tokenizer = PieceTokenizer(vocabulary.value)
+        tokenizer = shared_tokenizer(vocabulary.value)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 ids, texts = (column.slice(at, ROWS_AT_ONCE).to_pylist() for column in batch.columns)

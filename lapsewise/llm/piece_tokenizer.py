@@ -9,6 +9,7 @@ through the vocabulary, joined into one text by a separator with an id of its ow
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -69,3 +70,9 @@ class PieceTokenizer:
             if len(piece) > LONG:
                 del self.known[piece]
         return found
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(vocabulary: str, byte_level: bool = False, special_as_text: bool = False) -> PieceTokenizer:
+    """The tokenizer of this process, so that later tasks know the pieces of earlier ones."""
+    return PieceTokenizer(vocabulary, byte_level, special_as_text)

@@ -46,7 +46,9 @@ def count_tokens(files: DataFrame, separator: int, item_bytes: int = 2, block_it
                      pa.array([len(ids)] * len(places), pa.int64())],
                     names=["path", "block", "place", "separator", "items"])
 
-    marks = stored(blocks.repartition("path", "block").mapInArrow(search, schema), "separators")
+    blocks = stored(blocks, "token-blocks")
+    tasks = max(1, blocks.count())  # the rows are short, but each stands for a block to read
+    marks = stored(blocks.repartitionByRange(tasks, "path", "block").mapInArrow(search, schema), "separators")
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = stored(marks.groupBy("path", "block").agg(
         F.max("separator").alias("last"), F.count(F.when(F.col("place") >= 0, 1)).alias("found"),

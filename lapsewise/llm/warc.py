@@ -181,7 +181,7 @@ def salvage(stream) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
 
 
 def read_archives(files: DataFrame) -> DataFrame:
-    """Records and gaps of all archives named in ``path``.
+    """Records and gaps of all archives named in ``path``; a payload that does not match its digest is a gap.
 
     Columns: path, start, end, record_type ('gap' for quarantined bytes), page_id (text), url,
     payload, payload_bytes, payload_digest (both of the full payload) and refers_to (text).
@@ -189,7 +189,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     schema = ("path string, start bigint, end bigint, record_type string, page_id string, url string, payload binary, "
               "payload_bytes bigint, payload_digest string, refers_to string")
     names = [c.split()[0] for c in schema.split(", ")]
-    key = lambda value: unquote(value.strip("<>").removeprefix(KEY)) if value else None
+    key = lambda value: (unquote(value.strip("<>").removeprefix(KEY)) or None) if value else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,11 +205,14 @@ def read_archives(files: DataFrame) -> DataFrame:
                         kind = head.get("warc-type")
                         full = re.search(rb"content-length:\s*(\d+)", http, re.IGNORECASE)
                         revisit = kind == "revisit"
+                        digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
+                        if not revisit and digest and digest != payload_digest(payload):
+                            rows.append((path, start, end, "gap") + (None,) * 6)
+                            continue
                         rows.append((path, start, end, kind, key(head.get("warc-record-id")),
                                      unquote(head.get("warc-target-uri", "")), None if revisit else payload,
                                      int(full[1]) if revisit and full else len(payload),
-                                     head.get("warc-payload-digest", "").removeprefix("sha1:") if revisit
-                                     else payload_digest(payload), key(head.get("warc-refers-to"))))
+                                     digest if revisit else digest or payload_digest(payload), key(head.get("warc-refers-to"))))
                         held += len(block)
                         if held > 8 << 20:
                             yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=arrow)
@@ -218,4 +221,5 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     arrow = pa.schema([(n, {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}[c.split()[1]])
                        for n, c in zip(names, schema.split(", "))])
-    return files.select("path").repartition("path").mapInArrow(read, schema)
+    tasks = max(1, files.count())  # the rows are short, but each stands for an archive to read
+    return files.select("path").repartitionByRange(tasks, "path").mapInArrow(read, schema)

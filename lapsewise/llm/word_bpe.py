@@ -171,8 +171,8 @@ class WordBpe:
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
-    """One row per document: doc_id, token_ids (binary, little-endian 32-bit) and decoded.
+                     text_column: str = "text", decode: bool = True) -> DataFrame:
+    """One row per document: doc_id, token_ids (binary, little-endian 32-bit) and decoded, null without ``decode``.
 
     The vocabulary, a file of fixed size, is read once and sent to the executors.
     """
@@ -189,7 +189,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "do
                 encoded = bpe.encode([t or "" for t in batch.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(encoded, pa.binary()),
-                     pa.array([bpe.decode(ids) for ids in encoded], pa.string())],
+                     pa.array([bpe.decode(ids) if decode else None for ids in encoded], pa.string())],
                     names=["doc_id", "token_ids", "decoded"])
 
     return rows.mapInArrow(encode, f"doc_id {key}, token_ids binary, decoded string")
