@@ -13,7 +13,7 @@ from lapsewise.operators import merge as M
 from lapsewise.operators import snapshot as S
 from lapsewise.plans.common import materialize
 from lapsewise.plans.snapshot_jobs import store_snapshot
-from lapsewise.session import new_run_folder
+from lapsewise.session import lasting_folder, new_run_folder
 from lapsewise.sources import exports as X
 from lapsewise.sources.store import VersionedTable, write_table
 from lapsewise.sources.tables import (TRANSACTION_NAMES, conform_transactions, export_files,
@@ -57,33 +57,45 @@ def open_transactions_table(spark: SparkSession, table_root: str, source_path: s
     """The versioned transactions table at ``table_root``; version 0 is ``source_path``."""
     table = VersionedTable(spark, table_root)
     if table.current() is None:
-        table.publish(0, source_path, {"source": source_path, "applied_files": []})
+        table.publish(0, source_path, {"source": source_path, "applied_files": [], "seen_files": []})
     return table
 
 
-def apply_exports(table: VersionedTable, accepted: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Merge accepted export rows into ``table`` as a new version; record applied files."""
+def apply_exports(table: VersionedTable, accepted: DataFrame, manifest: DataFrame,
+                  landed: DataFrame | None = None) -> DataFrame:
+    """Merge accepted export rows into ``table`` as a new version; record applied files.
+
+    ``landed`` names all files looked at, those without accepted rows too.
+    """
     cur = table.current()
     base = conform_transactions(table.read())
     replacements = M.latest_order_rows(accepted, manifest)
     merged = M.upsert_orders(base, replacements)
     files = sorted(r[0] for r in accepted.select("file_name").distinct().collect())
     applied = sorted(set(cur["meta"].get("applied_files", [])) | set(files))
-    table.commit(merged, meta={"applied_files": applied, "previous_version": cur["version"]})
+    seen = sorted({*applied, *(r[0] for r in (landed.collect() if landed is not None else []))})
+    table.commit(merged, meta={"applied_files": applied, "seen_files": seen, "previous_version": cur["version"]})
     return conform_transactions(table.read())
 
 
 def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge accepted export rows into a versioned copy of the transactions table."""
-    folder = new_run_folder(spark, "transactions_upsert")
-    table = open_transactions_table(spark, f"{folder}/transactions", table_path(data_dir, "transactions"))
-    accepted, _ = ingest(_validated(spark, data_dir), f"{folder}/ingest")
-    return apply_exports(table, accepted, export_files(spark, data_dir))
+    """Merge accepted export rows into the lasting, versioned copy of the transactions table.
+
+    The table is kept for the data folder; a call that finds no new files leaves it as it is.
+    """
+    table = open_transactions_table(spark, f"{lasting_folder(spark, 'transactions_upsert', data_dir)}/transactions",
+                                    table_path(data_dir, "transactions"))
+    landed = order_exports(spark, data_dir).select("file_name").distinct()
+    applied = spark.createDataFrame([(f,) for f in table.current()["meta"]["seen_files"]], "file_name string")
+    if landed.join(export_files(spark, data_dir), "file_name", "left_semi").join(applied, "file_name", "left_anti").isEmpty():
+        return conform_transactions(table.read())
+    accepted, _ = ingest(_validated(spark, data_dir), f"{new_run_folder(spark, 'transactions_upsert')}/ingest")
+    return apply_exports(table, accepted, export_files(spark, data_dir), landed)
 
 
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a merge, rebuild the labelled snapshot and atomically replace the stored one."""
-    folder = new_run_folder(spark, "snapshot_refresh")
+    folder = lasting_folder(spark, "snapshot_refresh", data_dir)
     merged = transactions_upsert(spark, data_dir)
     return refresh_snapshot(merged, f"{folder}/customer_snapshot")
 
@@ -173,7 +185,16 @@ def committed_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """File-by-file ingest and merge with a commit per file; safe to stop and rerun."""
-    state = new_run_folder(spark, "ingest_restart")
-    return ingest_files_in_order(spark, order_exports(spark, data_dir), export_files(spark, data_dir),
-                                 table_path(data_dir, "transactions"), state)
+    """File-by-file ingest and merge with a commit per file; safe to stop and rerun.
+
+    The commits are kept for the data folder, so a later call goes on after the last one. The
+    merged table is stored as a new version when files were added to it.
+    """
+    state = lasting_folder(spark, "ingest_restart", data_dir)
+    merged = ingest_files_in_order(spark, order_exports(spark, data_dir), export_files(spark, data_dir),
+                                   table_path(data_dir, "transactions"), state)
+    table, files = VersionedTable(spark, f"{state}/transactions"), VersionedTable(spark, f"{state}/log").log().count()
+    stored = table.current()
+    if stored is None or stored["meta"]["files"] != files:
+        table.commit(merged, meta={"files": files})
+    return conform_transactions(table.read())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -74,3 +75,9 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job`` under :func:`storage_root`, unique per call."""
     return f"{storage_root(spark)}/lapsewise/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which ``job`` keeps its state for one data folder, the same in every call."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{storage_root(spark)}/lapsewise/{job}/state-{name}"

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.plans import ingest_jobs as ig
+from lapsewise.session import lasting_folder
 from lapsewise.sources import exports as X
 from lapsewise.sources.tables import TRANSACTION_NAMES, export_files, order_exports, transactions
 from tests import plain_parser as R
@@ -191,3 +192,37 @@ def test_snapshot_refresh_twice_gives_same_rows(spark, data_root):
     assert_same_rows(again, first)
     stored = ig.VersionedTable(spark, f"{folder}/snapshot").current()
     assert stored["version"] == 1 and stored["meta"]["horizon_days"] == 60
+
+
+def test_jobs_go_on_from_their_last_call(spark, data_root):
+    d = f"{data_root}/sf0.001"
+
+    def versions(job: str, table: str) -> int:
+        return ig.VersionedTable(spark, f"{lasting_folder(spark, job, d)}/{table}").log().count()
+
+    first = ig.transactions_upsert(spark, d).toPandas()
+    kept = versions("transactions_upsert", "transactions")
+    assert_same_rows(ig.transactions_upsert(spark, d).toPandas(), first)
+    assert versions("transactions_upsert", "transactions") == kept == 2
+
+    # Stopped in the third file: the next call starts there and the one after it finds nothing to do.
+    started = []
+
+    def stop(step: str, file: str) -> None:
+        started.append(file)
+        if len(set(started)) == 3:
+            raise ig.Stop(file)
+
+    with pytest.raises(ig.Stop):
+        ig.ingest_files_in_order(spark, order_exports(spark, d), export_files(spark, d), f"{d}/transactions.parquet",
+                                 lasting_folder(spark, "ingest_restart", d), stop)
+    assert versions("ingest_restart", "log") == 2
+    assert_same_rows(ig.ingest_restart(spark, d).toPandas(), first)
+    kept = versions("ingest_restart", "log")
+    assert_same_rows(ig.ingest_restart(spark, d).toPandas(), first)
+    assert versions("ingest_restart", "log") == kept > 2 and versions("ingest_restart", "transactions") == 1
+
+    # A refresh replaces the stored snapshot in its place.
+    snapshots = [ig.snapshot_refresh(spark, d).toPandas() for _ in range(2)]
+    assert_same_rows(*snapshots)
+    assert versions("snapshot_refresh", "customer_snapshot") == 2
