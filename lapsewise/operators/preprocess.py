@@ -33,7 +33,7 @@ from lapsewise.operators.running import running_totals
 from lapsewise.operators.snapshot import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 # Numeric columns that describe a row but are no features.
-NOT_FEATURES = ("Customer_ID", "churn", "churn_cutoff_anchor", "fold", "weight")
+NOT_FEATURES = ("Customer_ID", "churn", "churn_cutoff_anchor", "lookahead_rows", "horizon_days", "fold", "weight")
 
 
 def as_category(c: Column, dtype: str) -> Column:

@@ -57,13 +57,15 @@ def retention_dashboard(transactions: DataFrame, horizon_days: int = HORIZON_DAY
     """Active, new, retained, reactivated and lapsed customers, orders and spend of every month.
 
     A customer lapses ``horizon_days`` after an order that no other follows in that time. Months
-    without order lines are included between the first and the last one.
+    without order lines are included between the first and the last one. The horizon is 31 days or more.
     """
     lines = _dated(transactions).withColumn("month", F.trunc(F.to_date("Date"), "month"))
     visits = lines.groupBy("Customer_ID", "month").agg(F.min("Date").alias("_first"), F.max("Date").alias("_last"))
     by_month = Window.partitionBy("Customer_ID").orderBy("month")
     visits = visits.withColumn("_before", F.lag("_last").over(by_month)).withColumn(
         "_next", F.lead("_first").over(by_month))
+    if horizon_days < 31:
+        raise ValueError(f"a horizon of {horizon_days} days can end within the month of an order; 31 is the least")
     gap = days_interval(horizon_days)
     moves = visits.groupBy("month").agg(
         F.count(F.lit(1)).alias("active"),
