@@ -17,20 +17,25 @@ counted per (feature, distinct value), running counts come from the bucketed
 looked up in that table. Only the fitted numbers (a few per feature) reach the
 driver. Inputs should be deterministic (stored or checkpointed), since the fit
 reads them in several passes.
+
+The categories themselves stay in a stored table with one row per slot. Rows get their slots by
+joining it, so a feature may have any number of categories; Spark broadcasts the table while it is
+below the session's broadcast threshold.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lapsewise.operators.running import running_totals
 from lapsewise.operators.snapshot import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from lapsewise.session import new_run_folder
 
 # Numeric columns that describe a row but are no features.
 NOT_FEATURES = ("Customer_ID", "churn", "churn_cutoff_anchor", "lookahead_rows", "horizon_days", "fold", "weight")
@@ -89,7 +94,11 @@ def modes(df: DataFrame, columns: list[str]) -> DataFrame:
 
 @dataclass
 class FittedPreprocessor:
-    """Fitted preparation: fill values, centring, scaling and category slots."""
+    """Fitted preparation: fill values, centring, scaling and category slots.
+
+    The slots are the rows stored in ``slots_path``, sorted over its parts; ``slot_counts`` holds how
+    many each feature has and ``rows_before`` how many rows lie before each part.
+    """
 
     numeric: list[str]
     categorical: list[str]
@@ -97,7 +106,9 @@ class FittedPreprocessor:
     means: dict[str, float] = field(default_factory=dict)
     scales: dict[str, float] = field(default_factory=dict)
     fill_modes: dict[str, str] = field(default_factory=dict)
-    slots: dict[str, list[str]] = field(default_factory=dict)
+    slot_counts: dict[str, int] = field(default_factory=dict)
+    slots_path: str | None = None
+    rows_before: list[int] = field(default_factory=list)
     input_types: dict[str, str] = field(default_factory=dict)
 
     @property
@@ -108,12 +119,30 @@ class FittedPreprocessor:
     def kept_categorical(self) -> list[str]:
         return [c for c in self.categorical if c in self.fill_modes]
 
-    def feature_names(self) -> list[str]:
-        """Name of every position of the design vector, in order."""
-        names = list(self.kept_numeric)
-        for c in self.kept_categorical:
-            names += [f"{c}={v}" for v in self.slots[c]]
-        return names
+    @property
+    def width(self) -> int:
+        """Positions of the design vector."""
+        return len(self.kept_numeric) + sum(self.slot_counts.values())
+
+    def slots(self, spark: SparkSession) -> DataFrame:
+        """(feature, category, slot, slots, position, name) for every one-hot slot."""
+        columns = "feature string, category string, part int, row bigint"
+        rows = spark.read.schema(columns).parquet(self.slots_path) if self.slots_path else spark.createDataFrame([], columns)
+        first = dict(zip(self.slot_counts, accumulate(self.slot_counts.values(), initial=0)))
+        index = F.col("row") + F.get(F.lit(self.rows_before or [0]), F.col("part"))
+
+        def of_feature(numbers: dict[str, int]) -> Column:
+            return F.coalesce(*[F.when(F.col("feature") == c, n) for c, n in numbers.items()], F.lit(0))
+
+        return rows.select("feature", "category", (index - of_feature(first)).cast("int").alias("slot"),
+                           of_feature(self.slot_counts).cast("int").alias("slots"),
+                           (index + len(self.kept_numeric)).cast("int").alias("position"),
+                           F.concat("feature", F.lit("="), "category").alias("name"))
+
+    def names(self, spark: SparkSession) -> DataFrame:
+        """(position, name) of every position of the design vector."""
+        numeric = spark.createDataFrame(list(enumerate(self.kept_numeric)), "position int, name string")
+        return numeric.union(self.slots(spark).select("position", "name"))
 
     def filled(self, df: DataFrame) -> DataFrame:
         """Numerics median-filled and scaled; categoricals mode-filled as text."""
@@ -128,21 +157,23 @@ class FittedPreprocessor:
         others = [c for c in df.columns if c not in self.kept_numeric and c not in self.kept_categorical]
         return df.select(*others, *cols)
 
-    def slot_index(self, c: str) -> Column:
-        """0-based slot of the filled value of ``c``; unseen values get len(slots)."""
-        known = F.array(*[F.lit(v) for v in self.slots[c]])
-        pos = F.array_position(known, F.col(c))
-        return F.when(pos > 0, pos - 1).otherwise(F.lit(len(self.slots[c]))).cast("double")
+    def with_slots(self, filled: DataFrame) -> DataFrame:
+        """Add ``_<feature>_slot``, from 0; values unseen in fitting get the number of slots."""
+        slots = self.slots(filled.sparkSession)
+        for c in self.kept_categorical:
+            known = slots.where(F.col("feature") == c).select(F.col("category").alias("_category"), F.col("slot").alias("_slot"))
+            filled = filled.join(known, F.col(c) == F.col("_category"), "left").withColumn(
+                f"_{c}_slot", F.coalesce("_slot", F.lit(self.slot_counts[c])).cast("double")).drop("_category", "_slot")
+        return filled
 
     def transform(self, df: DataFrame, output: str = "features") -> DataFrame:
         """Add the design vector ``output``: scaled numerics, then one-hot slots."""
-        filled = self.filled(df)
         idx = {c: f"_{c}_slot" for c in self.kept_categorical}
         vec = {c: f"_{c}_vec" for c in self.kept_categorical}
-        indexed = filled.select("*", *[self.slot_index(c).alias(idx[c]) for c in self.kept_categorical])
+        indexed = self.with_slots(self.filled(df))
         if self.kept_categorical:
             # One more category than fitted slots; dropLast removes it, so unseen -> zeros.
-            sizes = {c: len(self.slots[c]) + 1 for c in self.kept_categorical}
+            sizes = {c: self.slot_counts[c] + 1 for c in self.kept_categorical}
             encoder = OneHotEncoder(inputCols=[idx[c] for c in self.kept_categorical],
                                     outputCols=[vec[c] for c in self.kept_categorical],
                                     dropLast=True, handleInvalid="error")
@@ -153,13 +184,6 @@ class FittedPreprocessor:
         out = assembler.transform(indexed)
         return out.drop(*idx.values(), *vec.values())
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), sort_keys=True)
-
-    @classmethod
-    def from_json(cls, text: str) -> FittedPreprocessor:
-        return cls(**json.loads(text))
-
 
 def _with_sizes(df: DataFrame, idx: dict[str, str], sizes: dict[str, int]) -> DataFrame:
     """Attach nominal-attribute metadata so the encoder knows each slot count without a pass."""
@@ -182,7 +206,7 @@ def fit_preprocessor(train: DataFrame, numeric: list[str] | None = None,
 
     By default every numeric column is a feature, but for keys, labels and split columns.
     Only per-feature numbers reach the driver: one median, mean and deviation per
-    numeric feature, one mode and the sorted slot values per categorical feature.
+    numeric feature, one mode and the number of slots per categorical feature.
     """
     categorical = [c for c in (CATEGORICAL_FEATURES if categorical is None else categorical) if c in train.columns]
     numeric = numeric_features(train) if numeric is None else [c for c in numeric if c in train.columns]
@@ -207,23 +231,40 @@ def fit_preprocessor(train: DataFrame, numeric: list[str] | None = None,
         for r in modes(train, categorical).collect():
             if r["mode"] is not None:
                 fitted.fill_modes[r["feature"]] = r["mode"]
-        for c, values in category_slots(train, fitted).items():
-            fitted.slots[c] = values
+        store_slots(train, fitted)
     return fitted
 
 
-def category_slots(train: DataFrame, fitted: FittedPreprocessor) -> dict[str, list[str]]:
-    """Sorted distinct filled values per kept categorical feature (code-point order)."""
+def long_categories(df: DataFrame, fitted: FittedPreprocessor, *keys: str) -> DataFrame:
+    """(keys, feature, category) rows: the filled value of every kept categorical feature."""
+    cats = fitted.kept_categorical
+    if not cats:
+        return df.select(*keys, F.lit("").alias("feature"), F.lit("").alias("category")).where(F.lit(False))
+    return fitted.filled(df.select(*keys, *cats)).select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("category")) for c in cats])))
+
+
+def store_slots(train: DataFrame, fitted: FittedPreprocessor) -> None:
+    """Store the distinct filled values, sorted by feature and code point, as the slots of ``fitted``.
+
+    The sort is spread over tasks. Each row keeps its task and its place there; with the rows
+    counted per task, that is its place in the whole order.
+    """
     cats = fitted.kept_categorical
     if not cats:
-        return {}
-    filled = fitted.filled(train.select(*cats))
-    long = filled.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"))
-                                             for c in cats])))
-    out: dict[str, list[str]] = {c: [] for c in cats}
-    for r in long.distinct().orderBy("feature", "value").collect():
-        out[r["feature"]].append(r["value"])
-    return out
+        return
+    spark = train.sparkSession
+    place = F.array_position(F.array(*[F.lit(c) for c in cats]), F.col("feature"))
+    fitted.slots_path = new_run_folder(spark, "category-slots")
+    long_categories(train, fitted).distinct().orderBy(place, "category").select(
+        "feature", "category", F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("row")).write.parquet(fitted.slots_path)
+    counts = spark.read.parquet(fitted.slots_path).groupBy("part", "feature").count().collect()
+    fitted.slot_counts = {c: sum(r["count"] for r in counts if r["feature"] == c) for c in cats}
+    by_part = [0] * (1 + max(r["part"] for r in counts))
+    for r in counts:
+        by_part[r["part"]] += r["count"]
+    fitted.rows_before = list(accumulate(by_part, initial=0))[:-1]
 
 
 # --- long-format views of the fitted preparation --------------------------------------
@@ -235,27 +276,10 @@ def standardized_long(df: DataFrame, fitted: FittedPreprocessor, key: str = "Cus
                                                   for c in fitted.kept_numeric])))
 
 
-def slots_table(fitted: FittedPreprocessor) -> list[tuple]:
-    """(feature, category, slot, slots, position, name) for every one-hot slot."""
-    rows, pos = [], len(fitted.kept_numeric)
-    for c in fitted.kept_categorical:
-        values = fitted.slots[c]
-        for i, v in enumerate(values):
-            rows.append((c, v, i, len(values), pos, f"{c}={v}"))
-            pos += 1
-    return rows
-
-
 def one_hot_long(df: DataFrame, fitted: FittedPreprocessor, key: str = "Customer_ID") -> DataFrame:
     """(key, feature, category, slot, slots) rows: each customer's filled category and its slot."""
-    cats = fitted.kept_categorical
-    filled = fitted.filled(df.select(key, *cats))
-    long = filled.select(key, F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("category"))
-                                                  for c in cats])))
-    spark = df.sparkSession
-    slots = spark.createDataFrame([r[:4] for r in slots_table(fitted)],
-                                  "feature string, category string, slot int, slots int")
-    return long.join(slots, ["feature", "category"], "left").select(
+    slots = fitted.slots(df.sparkSession).select("feature", "category", "slot", "slots")
+    return long_categories(df, fitted, key).join(slots, ["feature", "category"], "left").select(
         key, "feature", "category", "slot", "slots")
 
 
@@ -267,14 +291,7 @@ def design_long(df: DataFrame, fitted: FittedPreprocessor, key: str = "Customer_
                                  "feature string, position int")
     num_rows = numeric.join(F.broadcast(npos), "feature").select(
         key, "position", F.col("feature").alias("name"), "value")
-    cats = fitted.kept_categorical
-    if not cats:
-        return num_rows
-    filled = fitted.filled(df.select(key, *cats))
-    long = filled.select(key, F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("category"))
-                                                  for c in cats])))
-    slots = spark.createDataFrame([(r[0], r[1], r[4], r[5]) for r in slots_table(fitted)],
-                                  "feature string, slot_value string, position int, name string")
-    cat_rows = long.join(slots, "feature").select(
+    slots = fitted.slots(spark).select("feature", F.col("category").alias("slot_value"), "position", "name")
+    cat_rows = long_categories(df, fitted, key).join(slots, "feature").select(
         key, "position", "name", (F.col("category") == F.col("slot_value")).cast("double").alias("value"))
     return num_rows.unionByName(cat_rows)

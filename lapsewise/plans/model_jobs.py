@@ -104,8 +104,7 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the class-weighted L2 logistic regression (C = 1) on all customers."""
     snap, _ = labelled_snapshot(spark, data_dir)
     pre, intercept, coef = MD.exact_logistic(snap, 1.0)
-    rows = [(-1, "intercept", intercept)] + [(i, n, coef[i]) for i, n in enumerate(pre.feature_names())]
-    return spark.createDataFrame(rows, "position int, name string, coefficient double")
+    return MD.with_intercept(MD.named_weights(pre, coef, spark), intercept).withColumnRenamed("value", "coefficient")
 
 
 DEFAULT_FOREST = MD.Candidate(MD.FOREST, (("max_depth", None), ("min_samples_leaf", 1),
@@ -116,8 +115,8 @@ def forest_fit(spark: SparkSession, data_dir: str, candidate: MD.Candidate = DEF
     """Class-weighted random forest (seed 42) on all customers: impurity importances per feature."""
     snap, _ = labelled_snapshot(spark, data_dir)
     trained = MD.train(snap, candidate)
-    rows = [(pos, name, imp, candidate.label()) for pos, name, imp in MD.feature_weights(spark, trained)]
-    return spark.createDataFrame(rows, "position int, name string, importance double, params string")
+    return MD.feature_weights(spark, trained).withColumnRenamed("value", "importance").withColumn(
+        "params", F.lit(candidate.label()))
 
 
 # --- search and selection --------------------------------------------------------------
@@ -180,7 +179,7 @@ def select_model(spark: SparkSession, data_dir: str, logistic: list[MD.Candidate
     """
     logistic, forests = logistic or MD.logistic_grid(), forests or MD.forest_grid()
     split, anchors = split_snapshot(spark, data_dir)
-    kept = _kept(spark, "selections", data_dir, anchors, logistic + forests, split)
+    kept = _kept(spark, "selected-models", data_dir, anchors, logistic + forests, split)
     if kept.current() is None:
         train = split.where(~F.col("is_test"))
         found = search(spark, split, anchors, data_dir, logistic + forests)
@@ -223,8 +222,8 @@ def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feature coefficients (logistic) or impurity importances (forest) of the selected model."""
     _, trained, _, _ = select_model(spark, data_dir)
-    rows = [(trained.candidate.family, pos, name, value) for pos, name, value in MD.feature_weights(spark, trained)]
-    return spark.createDataFrame(rows, "model_family string, position int, name string, weight double")
+    return MD.feature_weights(spark, trained).select(
+        F.lit(trained.candidate.family).alias("model_family"), "position", "name", F.col("value").alias("weight"))
 
 
 def churn_model_run(spark: SparkSession, data_dir: str, logistic: list[MD.Candidate] | None = None,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from lapsewise.operators import forests
 from lapsewise.operators import models as MD
@@ -144,8 +145,45 @@ def test_added_numeric_columns_are_features(spark):
     rows = spark.createDataFrame([("a", 1, 3.5, "f", 0, 1), ("b", 4, 7.0, "m", 1, 2)],
                                  "Customer_ID string, orders_count bigint, days_between_orders double, "
                                  "gender string, churn int, fold int")
-    assert P.fit_preprocessor(rows).feature_names() == ["orders_count", "days_between_orders", "gender=f", "gender=m"]
-    assert P.fit_preprocessor(rows, numeric=[]).feature_names() == ["gender=f", "gender=m"]
+
+    def names(pre: P.FittedPreprocessor) -> list[str]:
+        return [r["name"] for r in pre.names(spark).orderBy("position").collect()]
+
+    assert names(P.fit_preprocessor(rows)) == ["orders_count", "days_between_orders", "gender=f", "gender=m"]
+    assert names(P.fit_preprocessor(rows, numeric=[])) == ["gender=f", "gender=m"]
+
+
+def test_slots_follow_code_points_over_many_parts(spark):
+    # Made-up categories, one of them missing in the training rows.
+    rows = spark.range(3000).select(F.concat(F.lit("c"), F.col("id")).alias("city"), F.lit("x").alias("gender"))
+    pre = P.fit_preprocessor(rows, categorical=["city", "gender"])
+    slots = pre.slots(spark).orderBy("position").collect()
+    assert [(r["category"], r["slot"], r["position"]) for r in slots] == [
+        *((c, i, i) for i, c in enumerate(sorted(f"c{k}" for k in range(3000)))), ("x", 0, 3000)]
+    assert {r["slots"] for r in slots if r["feature"] == "city"} == {3000}
+    seen, unseen = pre.transform(spark.createDataFrame([("c0", "x"), ("new", None)], "city string, gender string")).orderBy(
+        "city").collect()
+    assert (seen["features"].size, list(seen["features"].indices)) == (3001, [0, 3000])
+    assert list(unseen["features"].indices) == [3000]
+
+
+def test_newton_steps_need_only_part_of_the_matrix(spark):
+    # Made-up rows: three correlated numbers, and a category with forty values.
+    draw = np.random.default_rng(3)
+    n = 1500
+    x = draw.normal(size=(n, 3))
+    x[:, 1] += 3 * x[:, 0]
+    group = draw.integers(0, 40, n)
+    y = (x[:, 0] + 0.1 * (group % 7) + draw.normal(size=n) > 0.3).astype(float)
+    w = draw.uniform(0.5, 2, n)
+    full = np.hstack([x, np.eye(40)[group]])
+    rows = spark.createDataFrame(
+        [(Vectors.dense(v) if i % 3 else Vectors.sparse(43, [0, 1, 2, 3 + int(g)], [*v[:3], 1.0]), float(c), float(u))
+         for i, (v, g, c, u) in enumerate(zip(full, group, y, w))], ["features", "churn", "weight"])
+    expected = _newton(full, y, w, C=2.0)
+    for block in (1, 4, 256):
+        intercept, coefficients = MD.newton_logistic(rows, 2.0, block=block)
+        assert np.allclose([intercept, *coefficients], expected, atol=1e-7)
 
 
 def test_orders_without_dates_give_no_recency(spark):
