@@ -43,6 +43,16 @@ def transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted
 
 
+def ingest_layouts(lines: DataFrame, manifest: DataFrame, folder: str) -> DataFrame:
+    """Ingest export lines whose headers may have gained or lost columns; return the accepted rows.
+
+    ``folder`` receives the accepted rows, the quarantine, and for each file the columns that it
+    lacks or has besides (``layouts``).
+    """
+    write_table(X.file_layouts(lines, manifest), f"{folder}/layouts")
+    return ingest(X.validate(lines, manifest), folder)[0]
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected export data line with its reason and raw text."""
     return X.rejected_lines(_validated(spark, data_dir))

@@ -1,9 +1,9 @@
 """Reading transaction CSV files from storage.
 
 Each file names the transaction columns in its header, in any order, so the files are
-read as text lines and every line is parsed through its own file's header. A header
-is a line that holds at least half of the 18 column names (a byte-order mark and a
-trailing carriage return are dropped); no data line looks like that. Further columns
+read as text lines and every line is parsed through its own file's header: the file's first
+line, if it names any of the 18 columns (a byte-order mark and a trailing carriage return are
+dropped). Where it comes again, as in files joined end to end, it is no data line. Further columns
 are ignored and missing ones are NULL. Fields use the same rules as landed exports:
 null tokens become NULL and a field that does not parse as its column's type
 becomes NULL. Lines whose field count differs from the header's, and lines of files
@@ -23,14 +23,15 @@ from lapsewise.sources.tables import TRANSACTION_NAMES
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Data lines with their fields, and the header of their file where it has one."""
     text = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
-                                        strip_line_end(F.col("value")).alias("_text"))
+                                        F.col("_metadata.file_block_start").alias("_start"),
+                                        strip_bom(strip_line_end(F.col("value"))).alias("_text"))
+    # One task reads the block at a file's start from its first line on, so that line has the smallest id.
+    first = text.where(F.col("_start") == 0).select("file_name", "_text", F.monotonically_increasing_id().alias("_id"))
     names = F.array(*[F.lit(n) for n in TRANSACTION_NAMES])
-    known = F.size(F.array_intersect(F.col("_fields"), names))
-    lines = text.withColumn("_fields", split_fields(strip_bom(F.col("_text")))).withColumn(
-        "_is_header", known >= len(TRANSACTION_NAMES) // 2)
-    headers = (lines.where(F.col("_is_header")).groupBy("file_name")
-               .agg(F.first("_fields").alias("_header")))
-    return lines.where(~F.col("_is_header") & (F.col("_text") != "")).join(headers, "file_name", "left").withColumn(
+    headers = first.groupBy("file_name").agg(F.min_by("_text", "_id").alias("_first")).withColumn(
+        "_header", split_fields(F.col("_first"))).where(F.arrays_overlap("_header", names))
+    lines = text.where(F.col("_text") != "").join(headers, "file_name", "left").where(~F.col("_text").eqNullSafe(F.col("_first")))
+    return lines.withColumn("_fields", split_fields(F.col("_text"))).withColumn(
         "_readable", F.coalesce(F.size("_fields") == F.size("_header"), F.lit(False)))
 
 

@@ -11,7 +11,10 @@ with the first failing reason of
 
 * ``field_count`` - the field count differs from the header's;
 * ``parse_error`` - a non-null field does not parse as its column's type;
-* ``missing_order_id`` - Order_ID is null.
+* ``missing_order_id`` - Order_ID is null, though the header names it.
+
+Headers may have gained or lost columns: other names are ignored, missing ones are NULL, and
+neither rejects a line. :func:`file_layouts` reports both for each file.
 
 Plan. Headers are one row per file; the join that attaches them to lines is a
 plain equi-join so adaptive execution broadcasts them when the file list is
@@ -49,15 +52,17 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse every data line through its file's header.
 
-    Output: file_name, line_no, line (raw), field_count_ok, the 18 typed
-    transaction columns and parse_errors (non-null fields that failed their type).
+    Output: file_name, line_no, line (raw), field_count_ok, names_order_id (whether the
+    header does), the 18 typed transaction columns and parse_errors (non-null fields that
+    failed their type).
     """
     data = data_lines(lines)
     headers = export_headers(lines)
     joined = data.join(headers, "file_name", "left").withColumn("_fields", split_fields(F.col("_text")))
     count_ok = F.coalesce(F.size("_fields") == F.size("_header"), F.lit(False))
-    keyed = joined.select("file_name", "line_no", "line", count_ok.alias("field_count_ok"), "_fields", "_header")
-    return typed_fields(keyed, ["file_name", "line_no", "line", "field_count_ok"])
+    keyed = joined.select("file_name", "line_no", "line", count_ok.alias("field_count_ok"),
+                          F.array_contains("_header", "Order_ID").alias("names_order_id"), "_fields", "_header")
+    return typed_fields(keyed, ["file_name", "line_no", "line", "field_count_ok", "names_order_id"])
 
 
 def typed_fields(df: DataFrame, keep: list[str]) -> DataFrame:
@@ -115,7 +120,7 @@ def validate(lines: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     parsed = parse_lines(lines)
     reason = (F.when(~F.col("field_count_ok"), F.lit("field_count"))
               .when(F.col("parse_errors") > 0, F.lit("parse_error"))
-              .when(F.col("Order_ID").isNull(), F.lit("missing_order_id")))
+              .when(F.col("names_order_id") & F.col("Order_ID").isNull(), F.lit("missing_order_id")))
     return parsed.withColumn("reason", reason)
 
 
@@ -129,6 +134,13 @@ def rejected_lines(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
+def file_layouts(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(file_name, missing, additional) per listed file: transaction columns that its header lacks, and others."""
+    names = F.array(*[F.lit(n) for n in TRANSACTION_NAMES])
+    return export_headers(lines).join(manifest.select("file_name"), "file_name", "left_semi").select(
+        "file_name", F.array_except(names, "_header").alias("missing"), F.array_except("_header", names).alias("additional"))
+
+
 def file_audit(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Reconcile the manifest with landed lines: arrival, data lines, accepted, rejected.
 

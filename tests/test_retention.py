@@ -106,3 +106,13 @@ def test_csv_files_with_other_columns(spark, tmp_path):
     skipped = {r["file_name"].rsplit("/")[-1]: (r["lines"], r["skipped"]) for r in
                skipped_csv_lines(spark, str(tmp_path)).collect()}
     assert skipped == {"more.csv": (2, 1), "less.csv": (1, 0), "none.csv": (1, 1)}
+
+
+def test_csv_headers_are_first_lines(spark, tmp_path):
+    # Made-up files: few known columns in one, none in the other, and a header that comes again.
+    (tmp_path / "few.csv").write_text("\ufeffShop,Order_ID,City\r\nx,o1,Rome\r\n\r\nShop,Order_ID,City\r\ny,o2,\r\n", "utf-8")
+    (tmp_path / "none.csv").write_text("a,b\nc,d\n", "utf-8")
+    rows = read_transactions_csv(spark, str(tmp_path)).orderBy("Order_ID").collect()
+    assert [(r["Order_ID"], r["City"], r["Age"]) for r in rows] == [("o1", "Rome", None), ("o2", None, None)]
+    assert {r["file_name"].rsplit("/", 1)[1]: (r["lines"], r["skipped"]) for r in
+            skipped_csv_lines(spark, str(tmp_path)).collect()} == {"few.csv": (2, 0), "none.csv": (2, 2)}
