@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,23 +38,57 @@ IDENTIFIER_TEXTS = 5_000  # upper bound of texts whose identifiers are learnt
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number of an array combined (added, or the greatest taken) with all before it; none is below 0.
+
+    Every pass takes in the result that lies twice as far back, so n numbers take log2(n) passes.
+    """
+    def add(sums: Column, k: Column) -> Column:
+        back = F.pow(F.lit(2), k).cast("int")
+        earlier = F.concat(F.array_repeat(F.lit(0), back), F.slice(sums, 1, F.greatest(F.size(sums) - back, F.lit(0))))
+        return F.zip_with(sums, earlier, combine).cast("array<int>")
+
+    passes = F.greatest(F.ceil(F.log2(F.size(numbers))).cast("int") - 1, F.lit(0))
+    return F.aggregate(F.sequence(F.lit(0), passes), numbers.cast("array<int>"), add)
+
+
 def find_all(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """Matches from the left as spans; positions add up from the text between the matches."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    sizes = lambda texts: F.transform(texts, F.length)
+    found = F.struct(sizes(F.split(text, pattern, -1)).alias("gaps"), sizes(matches).alias("sizes"), values.alias("values"))
+
+    def spans(f: Column) -> Column:
+        ends = running(F.zip_with(f["gaps"], f["sizes"], lambda gap, size: gap + F.coalesce(size, F.lit(0))), lambda a, b: a + b)
+        parts = F.arrays_zip(ends.alias("end"), f["sizes"].alias("size"), f["values"].alias("value"))
+        return F.transform(F.filter(parts, lambda p: F.length(p["value"]) >= least), lambda p: F.struct(
+            (p["end"] - p["size"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+            p["end"].alias("end"), p["value"].alias("value"))).cast(SPAN)
+
+    # An array of one element names the matches, so that they are searched for once.
+    return F.when(text.rlike(pattern), F.transform(F.array(found), spans)[0]).otherwise(F.array().cast(SPAN))
+
+
+def spans_apart(tokens: Column, known: Column) -> Column:
+    """The spans of ``tokens`` that overlap none of ``known``.
+
+    With all spans sorted, only the furthest end before a token and the nearest start after it matter.
+    """
+    farthest = F.lit(2**31 - 1)
+    larger = lambda a, b: F.greatest(a, b)
+    mark = lambda is_token: lambda s: F.struct(s["start"].alias("start"), F.lit(is_token).alias("token"), s.alias("span"))
+    marks = F.array_sort(F.concat(F.transform(known, mark(False)), F.transform(tokens, mark(True))))
 
-    def step(seen: Column, part: Column) -> Column:
-        begin = seen["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                        end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.concat(
-            seen["spans"], F.array(span))).otherwise(seen["spans"]).cast(SPAN).alias("spans"))
+    def free(m: Column) -> Column:
+        ends = F.transform(m, lambda x: F.when(x["token"], 0).otherwise(x["span"]["end"]))
+        starts = F.transform(F.reverse(m), lambda x: F.when(x["token"], 0).otherwise(farthest - x["start"]))
+        parts = F.arrays_zip(m.alias("mark"), running(ends, larger).alias("before"),
+                             F.reverse(running(starts, larger)).alias("after"))
+        return F.transform(F.filter(parts, lambda p: p["mark"]["token"] & (p["before"] <= p["mark"]["start"]) & (
+            farthest - p["after"] >= p["mark"]["span"]["end"])), lambda p: p["mark"]["span"])
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda seen: seen["spans"])).otherwise(
-        F.array().cast(SPAN))
+    return F.when((F.size(tokens) > 0) & (F.size(known) > 0), F.transform(F.array(marks), free)[0]).otherwise(tokens)
 
 
 def _transitions(tokens: DataFrame) -> dict[str, int]:
@@ -105,8 +140,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     words = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))).select(
         F.explode(F.regexp_extract_all(ordinary, F.lit(IDENTIFIER), F.lit(0))).alias("value"))
     ratios = likelihood_ratios(_transitions(found.select(F.explode("known.value").alias("value"))), _transitions(words))
-    apart = lambda token: ~F.exists("known", lambda k: (k["start"] < token["end"]) & (token["start"] < k["end"]))
-    judged = F.transform(F.filter("tokens", apart), lambda t: F.struct(
+    judged = F.transform(spans_apart(F.col("tokens"), F.col("known")), lambda t: F.struct(
         t.alias("token"), evidence(t["value"], ratios).alias("evidence")))
     return found.select("doc_id", "known", F.transform(F.filter(
         judged, lambda j: j["evidence"] >= least_evidence), lambda j: j["token"]).alias("added"))
