@@ -56,42 +56,48 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     header does), the 18 typed transaction columns and parse_errors (non-null fields that
     failed their type).
     """
-    data = data_lines(lines)
-    headers = export_headers(lines)
-    joined = data.join(headers, "file_name", "left").withColumn("_fields", split_fields(F.col("_text")))
-    count_ok = F.coalesce(F.size("_fields") == F.size("_header"), F.lit(False))
-    keyed = joined.select("file_name", "line_no", "line", count_ok.alias("field_count_ok"),
-                          F.array_contains("_header", "Order_ID").alias("names_order_id"), "_fields", "_header")
+    names = F.array(*[F.lit(n) for n in TRANSACTION_NAMES])
+    headers = export_headers(lines).select(
+        "file_name", F.size("_header").alias("_width"), F.array_contains("_header", "Order_ID").alias("names_order_id"),
+        F.transform(names, lambda n: F.array_position("_header", n).cast("int")).alias("_places"))
+    joined = computed_once(data_lines(lines).join(headers, "file_name", "left"), _fields=split_fields(F.col("_text")))
+    count_ok = F.coalesce(F.size("_fields") == F.col("_width"), F.lit(False))
+    keyed = joined.withColumn("field_count_ok", count_ok)
     return typed_fields(keyed, ["file_name", "line_no", "line", "field_count_ok", "names_order_id"])
 
 
+def computed_once(df: DataFrame, **columns: F.Column) -> DataFrame:
+    """``df`` with further columns that later filters read instead of computing them again.
+
+    Spark moves a filter below the projection that a column comes from and repeats the column's
+    expression there for every mention, and so on down through nested ones. It does not do so for
+    the output of a generator, which here makes one row of each.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def typed_fields(df: DataFrame, keep: list[str]) -> DataFrame:
-    """The 18 typed transaction columns and ``parse_errors`` from ``_fields`` and ``_header``.
+    """The 18 typed transaction columns and ``parse_errors`` from ``_fields`` and their ``_places``.
 
     Each parsing rule appears once per type, not once per column, which keeps
     the generated code small: the 18 raw fields are picked through the header
     into one array, each type's fields are parsed by one lambda, and the error
     count compares non-null raw and parsed values per type.
     """
-    names = F.array(*[F.lit(n) for n in TRANSACTION_NAMES])
-
-    def pick(name: F.Column) -> F.Column:
-        pos = F.array_position(F.col("_header"), name).cast("int")
-        return null_if_token(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)))
-
-    raw = df.select(*keep, F.transform(names, pick).alias("_raw"))
+    picked = F.transform("_places", lambda at: F.when(at > 0, F.try_element_at("_fields", at)))
+    raw = computed_once(df, _raw=F.transform(picked, null_if_token)).select(*keep, "_raw")
     index = {name: i for i, name in enumerate(TRANSACTION_NAMES)}
     groups: dict[str, list[tuple[str, T.DataType]]] = {}
     for name, dtype in TRANSACTION_COLUMNS:
         groups.setdefault(dtype.simpleString(), []).append((name, dtype))
-    parsed_cols, errors = [], []
+    parsed_cols, errors = {}, []
     for key, members in groups.items():
         dtype = members[0][1]
         raw_group = F.array(*[F.col("_raw")[index[n]] for n, _ in members])
-        parsed_cols.append(F.transform(raw_group, _parser(dtype)).alias(f"_p_{key}"))
+        parsed_cols[f"_p_{key}"] = F.transform(raw_group, _parser(dtype))
         errors.append(F.size(F.filter(raw_group, lambda v: v.isNotNull()))
                       - F.size(F.filter(F.col(f"_p_{key}"), lambda v: v.isNotNull())))
-    typed = raw.select("*", *parsed_cols)
+    typed = computed_once(raw, **parsed_cols)
     parse_errors = errors[0]
     for e in errors[1:]:
         parse_errors = parse_errors + e

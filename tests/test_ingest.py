@@ -164,6 +164,13 @@ def test_made_up_lines(spark):
     assert v[7]["reason"] is None and v[7]["Gender"] == 'He said "hi"' and v[7]["Age"] is None
 
 
+def test_rejected_lines_splits_each_line_once(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    rejected = X.rejected_lines(X.validate(order_exports(spark, d), export_files(spark, d)))
+    plan = rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2  # data lines and headers
+
+
 def test_csv_files_round_trip(spark, data_root, tmp_path):
     from lapsewise.sources.csv_files import read_transactions_csv
 
