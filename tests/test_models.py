@@ -186,6 +186,19 @@ def test_newton_steps_need_only_part_of_the_matrix(spark):
         assert np.allclose([intercept, *coefficients], expected, atol=1e-7)
 
 
+def test_logistic_searches_score_by_the_exact_minimiser(spark):
+    # Made-up rows: the label follows the first of two numbers, with noise.
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(400, 2))
+    y = (x[:, 0] + draw.normal(size=400) > 0).astype(int)
+    rows = spark.createDataFrame([(Vectors.dense(v), int(c), 1.0) for v, c in zip(x, y)], ["features", "churn", "weight"])
+    candidate = MD.logistic_grid([0.01])[0]
+    got = MD.candidate_scores([candidate], MD.Fold(0, rows, 400.0, rows, None)).toPandas()
+    b = _newton(x, y, np.ones(400), C=0.01)
+    assert np.allclose(np.stack(got["scores"])[:, 0], 1 / (1 + np.exp(-b[0] - x @ b[1:])), atol=1e-9)
+    assert (got["churn"] == y).all()
+
+
 def test_orders_without_dates_give_no_recency(spark):
     orders = spark.createDataFrame([("a", None)], "Customer_ID string, Date timestamp_ntz")
     assert S.customer_recency(orders, S.resolve_anchors(orders, 60)).count() == 0
