@@ -29,7 +29,8 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     first = text.where(F.col("_start") == 0).select("file_name", "_text", F.monotonically_increasing_id().alias("_id"))
     names = F.array(*[F.lit(n) for n in TRANSACTION_NAMES])
     headers = first.groupBy("file_name").agg(F.min_by("_text", "_id").alias("_first")).withColumn(
-        "_header", split_fields(F.col("_first"))).where(F.arrays_overlap("_header", names))
+        "_header", split_fields(F.col("_first"))).where(F.arrays_overlap("_header", names)).withColumn(
+        "_places", F.transform(names, lambda n: F.array_position("_header", n).cast("int")))
     lines = text.where(F.col("_text") != "").join(headers, "file_name", "left").where(~F.col("_text").eqNullSafe(F.col("_first")))
     return lines.withColumn("_fields", split_fields(F.col("_text"))).withColumn(
         "_readable", F.coalesce(F.size("_fields") == F.size("_header"), F.lit(False)))
