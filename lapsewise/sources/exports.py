@@ -49,15 +49,15 @@ def data_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", text.alias("_text"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse every data line through its file's header.
+def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Parse every data line through its file's header, which is among ``lines`` or in ``headers``.
 
     Output: file_name, line_no, line (raw), field_count_ok, names_order_id (whether the
     header does), the 18 typed transaction columns and parse_errors (non-null fields that
     failed their type).
     """
     names = F.array(*[F.lit(n) for n in TRANSACTION_NAMES])
-    headers = export_headers(lines).select(
+    headers = export_headers(lines if headers is None else headers).select(
         "file_name", F.size("_header").alias("_width"), F.array_contains("_header", "Order_ID").alias("names_order_id"),
         F.transform(names, lambda n: F.array_position("_header", n).cast("int")).alias("_places"))
     joined = computed_once(data_lines(lines).join(headers, "file_name", "left"), _fields=split_fields(F.col("_text")))
@@ -119,11 +119,14 @@ def csv_scan(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", *TRANSACTION_NAMES, "parse_errors")
 
 
-def validate(lines: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
-    """Parsed data lines with ``reason`` (NULL when accepted), for listed files only."""
+def validate(lines: DataFrame, manifest: DataFrame | None = None, headers: DataFrame | None = None) -> DataFrame:
+    """Parsed data lines with ``reason`` (NULL when accepted), for listed files only.
+
+    ``headers`` holds the header lines where they are kept apart from ``lines``.
+    """
     if manifest is not None:
         lines = lines.join(manifest.select("file_name"), "file_name", "left_semi")
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, headers)
     reason = (F.when(~F.col("field_count_ok"), F.lit("field_count"))
               .when(F.col("parse_errors") > 0, F.lit("parse_error"))
               .when(F.col("names_order_id") & F.col("Order_ID").isNull(), F.lit("missing_order_id")))

@@ -9,8 +9,8 @@ lines. Each micro-batch:
    which every batch writes whole so the next batch reads one small folder;
 2. validates its data lines -- and lines held back earlier -- through the
    headers known so far, exactly as the batch ingest does;
-3. writes accepted rows and quarantined lines, and holds back lines whose
-   header has not arrived yet.
+3. writes accepted rows and quarantined lines in one pass, to a folder each, and
+   holds back lines whose header has not arrived yet.
 
 Outputs go through :class:`lapsewise.streaming.outputs.BatchOutputs`, so with
 the stream checkpoint a restart neither loses nor repeats a line.
@@ -27,9 +27,8 @@ from lapsewise.streaming.outputs import BatchOutputs
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 _HEADER_SCHEMA = "file_name string, line_no bigint, line string"
-_ACCEPTED_SCHEMA = "file_name string, line_no bigint, " + ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTION_SCHEMA.fields)
-_REJECTED_SCHEMA = "file_name string, line_no bigint, reason string, line string"
+_CHECKED_SCHEMA = "file_name string, line_no bigint, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTION_SCHEMA.fields) + ", reason string, line string, rejected boolean"
 
 
 def run_stream_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -47,27 +46,26 @@ def run_stream_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if listed is not None:
-            batch = batch.join(listed, "file_name", "left_semi")
+            batch = batch.join(F.broadcast(listed), "file_name", "left_semi")
+        # The stream's own session plans without sizes and cuts every shuffle into all its partitions.
+        # Stored rows are planned by their real size.
+        arrived = spark.read.schema(LINE_SCHEMA).parquet(outputs.store(batch_id, "arrived", batch))
         # Headers seen so far and lines still waiting for theirs are cumulative
         # outputs: each batch writes the whole (small) set, the next reads the last one.
         known = outputs.latest("header_set", _HEADER_SCHEMA, before=batch_id)
         held = outputs.latest("held", LINE_SCHEMA, before=batch_id)
-        headers = batch.where(F.col("line_no") == 1)
-        all_headers = known.unionByName(headers).dropDuplicates(["file_name", "line_no"])
-        lines = batch.where(F.col("line_no") != 1).unionByName(held)
-        have = all_headers.select("file_name").distinct()
-        ready = lines.join(have, "file_name", "left_semi")
-        waiting = lines.join(have, "file_name", "left_anti")
-        validated = X.validate(all_headers.unionByName(ready)).persist()
-        try:
-            outputs.write(batch_id, {
-                "header_set": all_headers,
-                "held": waiting,
-                "accepted": X.accepted_rows(validated),
-                "rejected": X.rejected_lines(validated),
-            })
-        finally:
-            validated.unpersist()
+        paths = {"header_set": outputs.store(batch_id, "header_set", known.unionByName(
+            arrived.where(F.col("line_no") == 1)).dropDuplicates(["file_name", "line_no"]))}
+        headers = spark.read.schema(_HEADER_SCHEMA).parquet(paths["header_set"])
+        lines = arrived.where(F.col("line_no") != 1).unionByName(held)
+        checked = X.validate(lines.join(headers, "file_name", "left_semi"), headers=headers)
+        # One pass parses the lines and writes accepted and rejected ones to folders of their own.
+        paths["accepted"] = paths["rejected"] = outputs.store(batch_id, "checked", checked.select(
+            "file_name", "line_no", *TRANSACTION_NAMES, "reason",
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+            F.col("reason").isNotNull().alias("rejected")), ("rejected",))
+        paths["held"] = outputs.store(batch_id, "held", lines.join(headers, "file_name", "left_anti"))
+        outputs.commit(batch_id, paths)
         if after_write is not None:
             after_write(batch_id)
 
@@ -76,13 +74,18 @@ def run_stream_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
     query.awaitTermination()
 
 
+def _checked_lines(spark: SparkSession, state_dir: str, rejected: bool) -> DataFrame:
+    """Lines of one outcome. Folders without ``rejected``, as earlier versions wrote them, hold a single outcome."""
+    name = "rejected" if rejected else "accepted"
+    return BatchOutputs(spark, f"{state_dir}/outputs").read(name, _CHECKED_SCHEMA).where(
+        F.coalesce("rejected", F.lit(rejected)) == rejected)
+
+
 def streamed_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """Accepted rows written by the stream so far."""
-    rows = BatchOutputs(spark, f"{state_dir}/outputs").read("accepted", _ACCEPTED_SCHEMA)
-    return rows.select("file_name", "line_no", *TRANSACTION_NAMES)
+    return _checked_lines(spark, state_dir, False).select("file_name", "line_no", *TRANSACTION_NAMES)
 
 
 def streamed_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     """Quarantined lines written by the stream so far."""
-    rows = BatchOutputs(spark, f"{state_dir}/outputs").read("rejected", _REJECTED_SCHEMA)
-    return rows.select("file_name", "line_no", "reason", "line")
+    return _checked_lines(spark, state_dir, True).select("file_name", "line_no", "reason", "line")
